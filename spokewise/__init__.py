@@ -9,3 +9,18 @@ and Structured Streaming jobs.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when they run on executors,
+    so Python workers need not have the package installed."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_by_value()
