@@ -23,6 +23,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokewise import schemas
 from spokewise.functions.dates import as_date, day_range, in_days, utc_day
@@ -35,7 +36,7 @@ MART_PIPELINE = "daily_mart_refresh"
 
 def ensure_tables(wh: Warehouse) -> None:
     """Create the day-partitioned tables and the signals table when absent."""
-    raw_schema = schemas.TRIPS_SCHEMA.add("trip_date", "date")
+    raw_schema = schemas.with_field(schemas.TRIPS_SCHEMA, "trip_date", T.DateType())
     wh.create_day_table("raw", "trips", raw_schema, "trip_date")
     wh.create_day_table("warehouse", "fact_trips_daily", schemas.FACT_SCHEMA, "trip_date")
     wh.create_day_table("warehouse", "mart_trips_daily", schemas.MART_SCHEMA, "trip_date")

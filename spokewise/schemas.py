@@ -125,3 +125,10 @@ SIGNAL_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("rows", T.LongType()),
 ])
+
+
+def with_field(schema: T.StructType, name: str, data_type) -> T.StructType:
+    """A copy of ``schema`` with one more field (``StructType.add`` would
+    change the shared schema in place)."""
+    dtype = T._parse_datatype_string(data_type) if isinstance(data_type, str) else data_type
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])

@@ -126,12 +126,27 @@ class Warehouse:
         checked = assert_rows(df, F.col(day_col).isin(wanted), f"row outside days {[str(d) for d in wanted]} for {target}")
         seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
         observed = checked.observe(seen, F.collect_set(F.col(day_col)).alias("days"))
-        observed.select(*cols).write.insertInto(target, overwrite=True)
+        self._by_day(observed.select(*cols), day_col).write.insertInto(target, overwrite=True)
         written = sorted(seen.get.get("days") or [])
         empty = [d for d in wanted if d not in set(written)]
         self.drop_days(layer, table, empty, day_col)
         return written
 
+    @staticmethod
+    def _by_day(df: DataFrame, day_col: str) -> DataFrame:
+        """Cluster rows by day before a partitioned write so each day is
+        written by few tasks (few files); adaptive execution splits a day
+        that is too large for one task."""
+        return df.hint("rebalance", day_col)
+
+    def write_days(self, df: DataFrame, layer: str, table: str, day_col: str) -> None:
+        """Replace every day present in ``df`` (null days are rejected);
+        days absent from ``df`` are left alone."""
+        target = self.name(layer, table)
+        cols = self.spark.table(target).columns
+        checked = assert_rows(df, F.col(day_col).isNotNull(), f"null {day_col} for {target}")
+        self._by_day(checked.select(*cols), day_col).write.insertInto(target, overwrite=True)
+
     def drop_days(self, layer: str, table: str, days: Iterable, day_col: str) -> None:
         """Drop the listed day partitions (those absent are ignored)."""
         parts = ", ".join(f"PARTITION (`{day_col}` = DATE'{as_date(d).isoformat()}')" for d in days)
