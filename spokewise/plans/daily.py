@@ -187,3 +187,17 @@ def star_append_load(wh: Warehouse, trips, stations, regions, day) -> DataFrame:
     )
     checks.enforce(report, "star_append_load")
     return wh.read("warehouse", "fact_trips_daily_append")
+
+
+def reload_late_days(wh: Warehouse, trips: DataFrame, late: DataFrame, stations, regions,
+                     pipeline: str = LOAD_PIPELINE) -> list:
+    """Reload only the days that received late trips.
+
+    ``late`` holds the newly arrived rows and ``trips`` every row received so
+    far (late ones included).  The touched days are reloaded in one batch
+    from ``trips`` and signalled again, so the mart follows on its next
+    refresh; other days keep their partitions and signals.
+    """
+    touched = [r["d"] for r in late.where(F.col("start_date").isNotNull())
+               .select(utc_day("start_date").alias("d")).distinct().collect()]
+    return load_days(wh, trips, stations, regions, touched, pipeline) if touched else []

@@ -11,7 +11,9 @@
 
 Indexing appends: documents are written first, then their postings are
 built from the written batch, so generated document ids are fixed before
-anything refers to them.  A batch is identified by ``_batch``.
+anything refers to them.  A batch is identified by ``_batch``; the
+collection statistics of a batch (its ``lengths`` rows) are written last
+and mark the batch complete, so a repeated batch finishes what is missing.
 """
 
 from __future__ import annotations
@@ -61,25 +63,32 @@ class SearchIndex:
         except AnalysisException:
             return None
 
-    def add(self, docs: DataFrame, keep_existing_ids: bool = False) -> str:
+    def add(self, docs: DataFrame, keep_existing_ids: bool = False, batch: str | None = None) -> str:
         """Append documents (``_index``, ``_id`` and source fields).
 
         With ``keep_existing_ids`` a document whose ``_id`` is already in its
-        index is skipped, so re-sending an action leaves one copy.  Returns
-        the batch id.
+        index is skipped, so re-sending an action leaves one copy.  Passing a
+        stable ``batch`` id makes the call safe to repeat: documents already
+        written under that id are not written again, and their postings are
+        built only if they are missing.  Returns the batch id.
         """
-        batch = uuid.uuid4().hex
-        new = docs.withColumn("_batch", F.lit(batch))
+        batch = batch or uuid.uuid4().hex
         existing = self._read("documents")
-        if keep_existing_ids and existing is not None:
-            new = new.join(existing.select("_index", "_id").distinct(), ["_index", "_id"], "left_anti")
-        new.write.mode("append").partitionBy("_index").parquet(self._path("documents"))
+        done_docs = existing is not None and existing.where(F.col("_batch") == batch).limit(1).count() > 0
+        if not done_docs:
+            new = docs.withColumn("_batch", F.lit(batch))
+            if keep_existing_ids and existing is not None:
+                new = new.join(existing.select("_index", "_id").distinct(), ["_index", "_id"], "left_anti")
+            new.write.mode("append").partitionBy("_index").parquet(self._path("documents"))
+        posted = self._read("lengths")
+        if posted is not None and posted.where(F.col("_batch") == batch).limit(1).count() > 0:
+            return batch
         written = self.spark.read.parquet(self._path("documents")).where(F.col("_batch") == batch)
         fields = [f for f in self.fields if f in written.columns]
-        post = postings_of(written, fields)
+        post = postings_of(written, fields).withColumn("_batch", F.lit(batch))
         (post.repartition("_index", "field").sortWithinPartitions("term", "_id")
          .write.mode("append").partitionBy("_index", "field").parquet(self._path("postings")))
-        lengths = post.select("_index", "field", "_id", "field_len").distinct()
+        lengths = post.select("_index", "field", "_id", "field_len", "_batch").distinct()
         lengths.write.mode("append").partitionBy("_index", "field").parquet(self._path("lengths"))
         return batch
 

@@ -10,8 +10,8 @@ renames and drops their files.
 * Day replacement uses dynamic partition overwrite on a table created with
   ``partitionOverwriteMode=dynamic``: only the days present in the batch are
   replaced.  Rows are validated inside the write itself (a bad row aborts
-  the job before commit), and days of the batch that receive no rows are
-  dropped, so an empty reload clears its day instead of keeping stale rows.
+  the job before commit), and listed days that receive no rows are dropped,
+  so an empty reload clears its day instead of keeping stale rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,7 +61,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        """The table's current rows.  Its file listing is refreshed first,
+        since writers in other sessions (such as streaming micro-batches)
+        do not update this session's cached listing."""
+        name = self.name(layer, table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     # whole tables --------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, table: str) -> str:
@@ -96,63 +101,86 @@ class Warehouse:
             df.write.format("parquet").saveAsTable(target)
         return target
 
-    # day-partitioned tables ---------------------------------------------
-    def create_day_table(self, layer: str, table: str, schema: T.StructType, day_col: str) -> str:
-        """Create a table partitioned by the date column ``day_col`` if absent.
+    # partitioned tables --------------------------------------------------
+    def create_partitioned_table(self, layer: str, table: str, schema: T.StructType, part_col: str) -> str:
+        """Create a table partitioned by ``part_col`` if absent.
 
         Dynamic partition overwrite is set on the table itself, so every
-        overwriting insert replaces only the days it writes.
+        overwriting insert replaces only the partitions it writes.
         """
         self.ensure_layer(layer)
         target = self.name(layer, table)
         if not self.spark.catalog.tableExists(target):
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != day_col)
+            part_type = next((f.dataType for f in schema.fields if f.name == part_col), T.DateType())
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != part_col)
             self.spark.sql(
-                f"CREATE TABLE {_q(target)} ({cols}, `{day_col}` date) USING parquet "
-                f"PARTITIONED BY (`{day_col}`) OPTIONS ('partitionOverwriteMode' = 'dynamic')"
+                f"CREATE TABLE {_q(target)} ({cols}, `{part_col}` {part_type.simpleString()}) USING parquet "
+                f"PARTITIONED BY (`{part_col}`) OPTIONS ('partitionOverwriteMode' = 'dynamic')"
             )
         return target
 
-    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable, day_col: str) -> list[dt.date]:
-        """Replace the listed days of a day-partitioned table with ``df``.
+    def create_day_table(self, layer: str, table: str, schema: T.StructType, day_col: str) -> str:
+        """Create a table partitioned by the date column ``day_col`` if absent."""
+        return self.create_partitioned_table(layer, table, schema, day_col)
 
-        Every row must fall on one of ``days``; a row of another day (or a
-        null day) fails the write and leaves the table unchanged.  Listed days
-        that receive no rows are dropped.  Returns the days that were written.
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, part_col: str, values: Iterable) -> list:
+        """Replace the listed partitions of a partitioned table with ``df``.
+
+        Every row must belong to one of ``values``; any other row (or a null
+        key) fails the write and leaves the table unchanged.  Listed
+        partitions that receive no rows are dropped.  Returns the partition
+        values written.
         """
-        wanted = sorted({as_date(d) for d in days})
+        wanted = sorted(set(values))
         target = self.name(layer, table)
         cols = self.spark.table(target).columns
-        checked = assert_rows(df, F.col(day_col).isin(wanted), f"row outside days {[str(d) for d in wanted]} for {target}")
-        seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
-        observed = checked.observe(seen, F.collect_set(F.col(day_col)).alias("days"))
-        self._by_day(observed.select(*cols), day_col).write.insertInto(target, overwrite=True)
-        written = sorted(seen.get.get("days") or [])
-        empty = [d for d in wanted if d not in set(written)]
-        self.drop_days(layer, table, empty, day_col)
-        return written
+        checked = assert_rows(df, F.col(part_col).isin(wanted), f"row outside {part_col} {[str(v) for v in wanted]} for {target}")
+        # Which listed partitions get rows: a distinct scan of the key column
+        # only (the set is at most the listed values).
+        present = {r[0] for r in df.where(F.col(part_col).isin(wanted)).select(part_col).distinct().collect()}
+        if present:
+            self._by_day(checked.select(*cols), part_col).write.insertInto(target, overwrite=True)
+        self.drop_partitions(layer, table, part_col, [v for v in wanted if v not in present])
+        return sorted(present)
+
+    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable, day_col: str) -> list[dt.date]:
+        """Replace the listed days of a day-partitioned table with ``df``;
+        a row of another day (or a null day) fails the write, and listed
+        days without rows are dropped."""
+        return self.replace_partitions(df, layer, table, day_col, {as_date(d) for d in days})
 
     @staticmethod
     def _by_day(df: DataFrame, day_col: str) -> DataFrame:
-        """Cluster rows by day before a partitioned write so each day is
-        written by few tasks (few files); adaptive execution splits a day
-        that is too large for one task."""
+        """Cluster rows by partition key before a partitioned write so each
+        key is written by few tasks (few files); adaptive execution splits a
+        key that is too large for one task."""
         return df.hint("rebalance", day_col)
 
     def write_days(self, df: DataFrame, layer: str, table: str, day_col: str) -> None:
-        """Replace every day present in ``df`` (null days are rejected);
-        days absent from ``df`` are left alone."""
+        """Replace every partition present in ``df`` (null keys are
+        rejected); partitions absent from ``df`` are left alone."""
         target = self.name(layer, table)
         cols = self.spark.table(target).columns
         checked = assert_rows(df, F.col(day_col).isNotNull(), f"null {day_col} for {target}")
         self._by_day(checked.select(*cols), day_col).write.insertInto(target, overwrite=True)
 
-    def drop_days(self, layer: str, table: str, days: Iterable, day_col: str) -> None:
-        """Drop the listed day partitions (those absent are ignored)."""
-        parts = ", ".join(f"PARTITION (`{day_col}` = DATE'{as_date(d).isoformat()}')" for d in days)
+    def drop_partitions(self, layer: str, table: str, part_col: str, values: Iterable) -> None:
+        """Drop the listed partitions (those absent are ignored)."""
+        def literal(v):
+            if isinstance(v, dt.date):
+                return f"DATE'{v.isoformat()}'"
+            if isinstance(v, (int, float)):
+                return str(v)
+            return "'" + str(v).replace("'", "''") + "'"
+
+        parts = ", ".join(f"PARTITION (`{part_col}` = {literal(v)})" for v in values)
         if parts:
             self.spark.sql(f"ALTER TABLE {_q(self.name(layer, table))} DROP IF EXISTS {parts}")
 
+    def drop_days(self, layer: str, table: str, days: Iterable, day_col: str) -> None:
+        """Drop the listed day partitions (those absent are ignored)."""
+        self.drop_partitions(layer, table, day_col, [as_date(d) for d in days])
+
     def days(self, layer: str, table: str) -> list[dt.date]:
         """The days a partitioned table holds (from the catalog, no scan)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {_q(self.name(layer, table))}").collect()
