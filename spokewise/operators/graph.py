@@ -29,13 +29,20 @@ def station_nodes(trips: DataFrame) -> DataFrame:
     return ends.where(F.col("station_id").isNotNull()).distinct()
 
 
+_HUB = "\u0000hub"
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
-             max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
+             max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """PageRank with weighted edges and uniform teleport; dangling nodes
     spread their rank over all nodes.  Ranks are positive and sum to 1.
 
-    Power iteration stops when the L1 change of an iteration is below
-    ``tol`` (checked at each checkpoint) or after ``max_iter`` iterations.
+    The teleport and dangling mass is routed through one virtual hub node
+    that hands it back evenly to every node (N edges, not N^2), so each
+    power-iteration step is a single join and aggregate with no global
+    scalar.  PageRank is the chain's stationary distribution restricted to
+    the real nodes and renormalised.  Iteration stops when the L1 change
+    over ``check_every`` steps is below ``tol`` or after ``max_iter`` steps.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -44,32 +51,38 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-             .checkpoint(eager=True))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    previous = ranks.checkpoint(eager=True)
-    ranks = previous
+    follow = edges.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
+    has_out = out_w.select(F.col("src").alias("station_id"), F.lit(True).alias("has_out"))
+    to_hub = (nodes.join(has_out, "station_id", "left")
+              .select(F.col("station_id").alias("src"), F.lit(_HUB).alias("dst"),
+                      F.when(F.col("has_out"), F.lit(1.0 - damping)).otherwise(F.lit(1.0)).alias("p")))
+    from_hub = nodes.select(F.lit(_HUB).alias("src"), F.col("station_id").alias("dst"), F.lit(1.0 / n).alias("p"))
+    links = follow.unionByName(to_hub).unionByName(from_hub).checkpoint(eager=True)
+    all_nodes = nodes.unionByName(spark.createDataFrame([(_HUB,)], "station_id string"))
+    ranks = all_nodes.withColumn("mass", F.lit(1.0 / (n + 1))).checkpoint(eager=True)
+    anchor = ranks
     for i in range(1, max_iter + 1):
-        contrib = (links.join(ranks, links.src == ranks.station_id).groupBy(F.col("dst").alias("station_id"))
-                   .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))).cache()
-        c_total = contrib.agg(F.sum("c")).first()[0] or 0.0
-        teleport = (1.0 - damping) / n + damping * (1.0 - c_total) / n
-        new = (nodes.join(contrib, "station_id", "left")
-               .select("station_id", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        if i % checkpoint_every == 0 or i == max_iter:
-            new = new.checkpoint(eager=True)
-            delta = (new.join(previous.withColumnRenamed("rank", "old"), "station_id")
-                     .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            previous = new
-            contrib.unpersist()
-            ranks = new
-            if delta < tol * checkpoint_every:
+        step = (links.join(ranks, links.src == ranks.station_id)
+                .groupBy(F.col("dst").alias("station_id")).agg(F.sum(F.col("p") * F.col("mass")).alias("mass")))
+        if i % check_every == 0 or i == max_iter:
+            step = step.checkpoint(eager=True)
+            delta = (step.join(anchor.withColumnRenamed("mass", "old"), "station_id")
+                     .agg(F.sum(F.abs(F.col("mass") - F.col("old")))).first()[0])
+            if ranks is not anchor:
+                ranks.unpersist()
+            ranks = anchor = step
+            if delta < tol:
                 break
         else:
-            new = new.cache()
-            contrib.unpersist()
-            ranks = new
-    return ranks
+            step = step.cache()
+            step.count()
+            if ranks is not anchor:
+                ranks.unpersist()
+            ranks = step
+    real = ranks.where(F.col("station_id") != _HUB)
+    total = real.agg(F.sum("mass")).first()[0]
+    return nodes.join(real, "station_id", "left").select(
+        "station_id", (F.coalesce(F.col("mass"), F.lit(0.0)) / F.lit(total)).alias("rank"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
