@@ -34,6 +34,12 @@ def records_json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def records_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record files that are not valid JSON or hold no records array."""
+    _rows, rejected = rec.normalize_records(load(spark, data_dir, "record_files"))
+    return rejected
+
+
 def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.row_to_json(load(spark, data_dir, "people"))
 

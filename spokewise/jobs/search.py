@@ -38,6 +38,12 @@ def index_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("_index", "_id", "source_id", *FIELDS)
 
 
+def index_bulk_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk actions refused by the index, with the reason."""
+    _docs, rejected = indexing.bulk_documents(load(spark, data_dir, "index_actions"))
+    return rejected
+
+
 def search_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_bulk_index(spark, data_dir).documents("users").select("_id", *FIELDS)
 
