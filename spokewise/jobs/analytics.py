@@ -103,9 +103,9 @@ BIKE_REBALANCING_MOVES_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trips WHERE bike_number IS NOT NULL AND start_date IS NOT NULL),
      o AS (SELECT bike_number, start_station_id,
                   lag(end_station_id) OVER (PARTITION BY bike_number
-                                            ORDER BY start_date, trip_id, end_station_id NULLS FIRST) AS prev_end
+                                            ORDER BY start_date, trip_id, end_station_id NULLS FIRST, {tie}) AS prev_end
            FROM t)
 SELECT bike_number, count(*) AS trips,
        count(*) FILTER (WHERE prev_end IS NOT NULL AND start_station_id IS NOT NULL AND prev_end <> start_station_id) AS moves
 FROM o GROUP BY bike_number
-"""
+""".replace("{tie}", ", ".join(f"{c} NULLS FIRST" for c in ops.TIE_BREAK))

@@ -9,7 +9,7 @@ data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_day, utc_hour
@@ -120,27 +120,44 @@ def region_daily_trips(trips: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+# Columns that complete the trip order after (start_date, trip_id,
+# end_station_id), so that distinct rows of a bike never tie.
+TIE_BREAK = ("start_station_id", "duration_sec", "end_date", "start_station_name", "end_station_name",
+             "zip_code", "subscriber_type", "c_subscription_type", "start_station_latitude",
+             "start_station_longitude", "end_station_latitude", "end_station_longitude", "member_birth_year",
+             "member_gender", "bike_share_for_all_trip", "start_station_geom", "end_station_geom")
+
+
+def _order_key(cols) -> Column:
+    """A struct that sorts like ``cols`` ascending with nulls first."""
+    parts = []
+    for c in cols:
+        parts.append(F.col(c).isNotNull().alias(f"{c}__set"))
+        parts.append(F.col(c).alias(c))
+    return F.struct(*parts)
+
+
 def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     """Per bike: distinct trips, and how often the next trip starts at a
     station other than where the previous one ended.
 
+    A bike's trips are ordered by start time, trip id and end station
+    (nulls first), then by the remaining columns so that the order is total.
     Consecutive trips are paired in two levels so that no single bike lands
     in one task whole: first within each (bike, UTC day), then across day
     boundaries using one summary row per (bike, day).
     """
+    order_cols = ["start_date", "trip_id", "end_station_id", *TIE_BREAK]
     t = (
         trips.where(F.col("bike_number").isNotNull() & F.col("start_date").isNotNull())
         .dropDuplicates()
-        .select("bike_number", "trip_id", "start_date", "start_station_id", "end_station_id",
-                utc_day("start_date").alias("day"))
+        .select("bike_number", *order_cols, utc_day("start_date").alias("day"))
     )
-    order = [F.col("start_date").asc(), F.col("trip_id").asc(), F.col("end_station_id").asc_nulls_first()]
-    within = Window.partitionBy("bike_number", "day").orderBy(*order)
+    within = Window.partitionBy("bike_number", "day").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     moved = F.col("prev_end").isNotNull() & F.col("start_station_id").isNotNull() & (F.col("prev_end") != F.col("start_station_id"))
     per_day = (
         t.withColumn("prev_end", F.lag("end_station_id").over(within))
-        .withColumn("ord", F.struct("start_date", "trip_id", F.coalesce("end_station_id", F.lit("")).alias("e"),
-                                    F.col("end_station_id").isNotNull().alias("has_e")))
+        .withColumn("ord", _order_key(order_cols))
         .groupBy("bike_number", "day")
         .agg(
             F.count(F.lit(1)).alias("trips"),

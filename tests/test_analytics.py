@@ -23,7 +23,9 @@ def test_rebalancing_moves_brute_force(spark, small):
         per_bike[r["bike_number"]].append(r)
     want = {}
     for bike, ts in per_bike.items():
-        ts.sort(key=lambda r: (r["start_date"], r["trip_id"], r["end_station_id"] is not None, r["end_station_id"] or ""))
+        ts.sort(key=lambda r: (r["start_date"], r["trip_id"], r["end_station_id"] is not None, r["end_station_id"] or "",
+                               *[(r[c] is not None, r[c] if r[c] is not None else 0 if not isinstance(r[c], str) else "")
+                                 for c in analytics.TIE_BREAK]))
         moves = sum(1 for a, b in zip(ts, ts[1:]) if a["end_station_id"] is not None and b["start_station_id"] is not None
                     and a["end_station_id"] != b["start_station_id"])
         want[bike] = (len(ts), moves)
