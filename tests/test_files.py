@@ -102,3 +102,25 @@ def test_write_files_one_file_per_row(spark, scratch):
     sinks.materialize(sinks.write_files(docs, scratch))
     assert open(os.path.join(scratch, "a", "x.json")).read() == '{"records": []}'
     assert open(os.path.join(scratch, "b", "y.json")).read() == "not json"
+
+
+def test_strict_load_keeps_target_on_failure(spark, wh, scratch):
+    from spokewise.plans import conversions
+
+    good = os.path.join(scratch, "good.csv")
+    with open(good, "w") as fh:
+        fh.write('1,"a, b",05,7\n2,,,\n')
+    fields = [{"name": "station_id", "type": "STRING"}, {"name": "name", "type": "STRING"},
+              {"name": "region_id", "type": "STRING"}, {"name": "capacity", "type": "INTEGER"}]
+    loaded = conversions.load_csv_strict(spark, wh, good, fields, "raw", "stations")
+    assert sorted(loaded.collect(), key=str) == sorted([("1", "a, b", "05", 7), ("2", None, None, None)], key=str)
+    for text in ("3,c,1,seven\n", "4,d,1\n", "5,e,1,2,extra\n"):
+        bad = os.path.join(scratch, "bad.csv")
+        with open(bad, "w") as fh:
+            fh.write(text)
+        try:
+            conversions.load_csv_strict(spark, wh, bad, fields, "raw", "stations")
+            raise AssertionError(f"accepted {text!r}")
+        except conversions.LoadRejected:
+            pass
+        assert wh.read("raw", "stations").count() == 2
