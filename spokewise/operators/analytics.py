@@ -150,13 +150,16 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     order_cols = ["start_date", "trip_id", "end_station_id", *TIE_BREAK]
     t = (
         trips.where(F.col("bike_number").isNotNull() & F.col("start_date").isNotNull())
-        .dropDuplicates()
         .select("bike_number", *order_cols, utc_day("start_date").alias("day"))
     )
+    # Exact repeats share bike and day, so they are adjacent in this window
+    # and are dropped there, without a separate de-duplication shuffle.
     within = Window.partitionBy("bike_number", "day").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    row = F.struct(*order_cols)
+    distinct_rows = t.withColumn("__dup", F.coalesce(F.lag(row).over(within).eqNullSafe(row), F.lit(False))).where(~F.col("__dup"))
     moved = F.col("prev_end").isNotNull() & F.col("start_station_id").isNotNull() & (F.col("prev_end") != F.col("start_station_id"))
     per_day = (
-        t.withColumn("prev_end", F.lag("end_station_id").over(within))
+        distinct_rows.withColumn("prev_end", F.lag("end_station_id").over(within))
         .withColumn("ord", _order_key(order_cols))
         .groupBy("bike_number", "day")
         .agg(

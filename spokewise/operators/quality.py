@@ -25,25 +25,30 @@ def exact_dedup(df: DataFrame) -> DataFrame:
 def with_arrival(df: DataFrame, name: str = "_arrival") -> DataFrame:
     """Add the row's position in table order, taken from the file scan.
 
-    The position is ``(file path, row index in file)``, which Parquet
-    exposes as hidden metadata, so it is exact however the scan is split.
+    The position is (file modification time, file path, row index in the
+    file), which Parquet exposes as hidden metadata, so it is exact however
+    the scan is split; files are taken in the order they were written.
     Must be applied directly to a file scan.
     """
-    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")))
+    return df.withColumn(name, F.struct(
+        F.col("_metadata.file_modification_time").alias("m"), F.col("_metadata.file_path").alias("f"),
+        F.col("_metadata.row_index").alias("r")))
 
 
 def merge_latest(target: DataFrame, arrivals: DataFrame, key: str, order: str = "_arrival") -> DataFrame:
     """Merge ``arrivals`` into ``target`` keyed by ``key``; the later row wins.
 
     Target rows rank before every arrival.  The result holds, per key, the
-    row that is last by ``order``.  ``max_by`` is a partial aggregate, so
-    each task reduces its rows per key before the shuffle.
+    row that is last by ``order``: one shuffle on the key, then a sort of
+    each key's few rows.
     """
+    from pyspark.sql import Window
+
     cols = [c for c in arrivals.columns if c != order]
-    t = target.select(*cols, F.lit(0).alias("__src"), F.col(order)) if order in target.columns else \
-        target.select(*cols, F.lit(0).alias("__src"), F.lit(None).cast(arrivals.schema[order].dataType).alias(order))
+    order_type = arrivals.schema[order].dataType
+    t = target.select(*cols, F.lit(0).alias("__src"),
+                      F.col(order) if order in target.columns else F.lit(None).cast(order_type).alias(order))
     a = arrivals.select(*cols, F.lit(1).alias("__src"), order)
-    both = t.unionByName(a)
-    rank = F.struct("__src", order)
-    merged = both.groupBy(key).agg(F.max_by(F.struct(*cols), rank).alias("row"))
-    return merged.select("row.*")
+    w = Window.partitionBy(key).orderBy(F.col("__src").desc(), F.col(order).desc())
+    return (t.unionByName(a).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+            .select(*cols))
