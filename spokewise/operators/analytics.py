@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import utc_day, utc_hour
+from spokewise.functions.dates import MICROS_PER_HOUR, utc_day, utc_hour
 from spokewise.functions.joins import small_side
 from spokewise.functions.text import strip_unicode
 
@@ -143,25 +143,25 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
 
     A bike's trips are ordered by start time, trip id and end station
     (nulls first), then by the remaining columns so that the order is total.
-    Consecutive trips are paired in two levels so that no single bike lands
-    in one task whole: first within each (bike, UTC day), then across day
-    boundaries using one summary row per (bike, day).
+    Exact repeats are removed first by an aggregate that combines copies
+    inside each task, so a large group of copies never reaches one task.
+    Consecutive trips are then paired in two levels so that no single bike
+    lands in one task whole: within each (bike, UTC hour), and across hour
+    boundaries using one summary row per (bike, hour).
     """
     order_cols = ["start_date", "trip_id", "end_station_id", *TIE_BREAK]
     t = (
         trips.where(F.col("bike_number").isNotNull() & F.col("start_date").isNotNull())
-        .select("bike_number", *order_cols, utc_day("start_date").alias("day"))
+        .select("bike_number", *order_cols)
+        .dropDuplicates()
+        .withColumn("slot", F.floor(F.unix_micros("start_date") / F.lit(MICROS_PER_HOUR)))
     )
-    # Exact repeats share bike and day, so they are adjacent in this window
-    # and are dropped there, without a separate de-duplication shuffle.
-    within = Window.partitionBy("bike_number", "day").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    row = F.struct(*order_cols)
-    distinct_rows = t.withColumn("__dup", F.coalesce(F.lag(row).over(within).eqNullSafe(row), F.lit(False))).where(~F.col("__dup"))
+    within = Window.partitionBy("bike_number", "slot").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     moved = F.col("prev_end").isNotNull() & F.col("start_station_id").isNotNull() & (F.col("prev_end") != F.col("start_station_id"))
-    per_day = (
-        distinct_rows.withColumn("prev_end", F.lag("end_station_id").over(within))
+    per_slot = (
+        t.withColumn("prev_end", F.lag("end_station_id").over(within))
         .withColumn("ord", _order_key(order_cols))
-        .groupBy("bike_number", "day")
+        .groupBy("bike_number", "slot")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.count_if(moved).alias("moves"),
@@ -169,11 +169,11 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
             F.max_by("end_station_id", "ord").alias("last_end"),
         )
     )
-    across = Window.partitionBy("bike_number").orderBy("day")
+    across = Window.partitionBy("bike_number").orderBy("slot")
     prev_last = F.lag("last_end").over(across)
     boundary = (prev_last.isNotNull() & F.col("first_start").isNotNull() & (prev_last != F.col("first_start"))).cast("bigint")
     return (
-        per_day.withColumn("edge", boundary)
+        per_slot.withColumn("edge", boundary)
         .groupBy("bike_number")
         .agg(F.sum("trips").cast("bigint").alias("trips"), (F.sum("moves") + F.sum("edge")).cast("bigint").alias("moves"))
     )

@@ -38,17 +38,17 @@ def with_arrival(df: DataFrame, name: str = "_arrival") -> DataFrame:
 def merge_latest(target: DataFrame, arrivals: DataFrame, key: str, order: str = "_arrival") -> DataFrame:
     """Merge ``arrivals`` into ``target`` keyed by ``key``; the later row wins.
 
-    Target rows rank before every arrival.  The result holds, per key, the
-    row that is last by ``order``: one shuffle on the key, then a sort of
-    each key's few rows.
+    Target rows rank before every arrival.  The latest order per key is a
+    partial aggregate (combined inside each task, so a key with very many
+    rows costs one row per task); the winning rows are then picked with a
+    semi-join on (key, order), which spreads a busy key's rows over tasks.
     """
-    from pyspark.sql import Window
-
     cols = [c for c in arrivals.columns if c != order]
     order_type = arrivals.schema[order].dataType
-    t = target.select(*cols, F.lit(0).alias("__src"),
-                      F.col(order) if order in target.columns else F.lit(None).cast(order_type).alias(order))
-    a = arrivals.select(*cols, F.lit(1).alias("__src"), order)
-    w = Window.partitionBy(key).orderBy(F.col("__src").desc(), F.col(order).desc())
-    return (t.unionByName(a).withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
-            .select(*cols))
+    t = target.select(*cols, F.struct(F.lit(0).alias("src"),
+                                      F.col(order) if order in target.columns else F.lit(None).cast(order_type)).alias("__rank"))
+    a = arrivals.select(*cols, F.struct(F.lit(1).alias("src"), F.col(order)).alias("__rank"))
+    both = t.unionByName(a)
+    latest = both.groupBy(F.col(key).alias("__key")).agg(F.max("__rank").alias("__latest"))
+    cond = both[key].eqNullSafe(latest["__key"]) & both["__rank"].eqNullSafe(latest["__latest"])
+    return both.join(latest, cond, "left_semi").select(*cols)
