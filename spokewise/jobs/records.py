@@ -82,3 +82,10 @@ SELECT response_id, position, p.name AS name, p.craft AS craft, number, used_fal
        p.name || ' is currently in space flying on the ' || p.craft || '! Hello! :)' AS sentence
 FROM e
 """
+
+JSON_ELEMENT_SQL = """
+SELECT path, CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
+                   AND json_type(content, '$.records') = 'ARRAY'
+                  THEN json_extract_string(content, '$.records[0].name') END AS first_name
+FROM record_files
+"""

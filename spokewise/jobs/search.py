@@ -200,3 +200,8 @@ WITH d AS (SELECT row_number() OVER () AS _id, * FROM people),
            UNION ALL SELECT 'zip', _id, unnest({_TOK.format('zip')}) FROM d)
 SELECT field, term, count(DISTINCT _id) AS df, count(*) AS ttf FROM t GROUP BY 1, 2
 """
+_Q_NAME = f"(SELECT name FROM ({USERS_SQL}) WHERE _index = 'users' AND name IS NOT NULL ORDER BY _id LIMIT 1)"
+SEARCH_FIELD_QUERY_SQL = f"""
+SELECT _id, name AS value FROM ({USERS_SQL})
+WHERE _index = 'users' AND len(list_intersect({_TOK.format('name')}, {_TOK.format(_Q_NAME)})) > 0
+"""

@@ -223,3 +223,7 @@ FROM (SELECT {_UTC_DAY} AS trip_date, start_station_id FROM trips WHERE {_IN_SPA
 GROUP BY trip_date
 HAVING (SELECT count(*) FROM stations s JOIN regions r ON s.region_id = CAST(r.region_id AS VARCHAR)) > 0
 """
+
+TRIPS_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count(*) AS rows FROM trips"
+    for c in schemas.TRIPS_COLUMNS)
