@@ -50,7 +50,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_duration_quantiles(load(spark, data_dir, "trips"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.  Days and hours are UTC.
+# SQL (DuckDB) stating what the jobs above return.  Days and hours are UTC.
 _UTC = "timezone('UTC', start_date)"
 
 STATION_HOURLY_PROFILE_SQL = f"""

@@ -123,7 +123,7 @@ def inline_frame_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(numbered, [F.col("__row")], "line", 1).select(F.col("line").cast("int"), "Name", "Age")
 
 
-# Reference SQL (DuckDB): a round trip gives back its source unchanged.
+# SQL (DuckDB): a round trip gives back its source unchanged.
 CSV_WRITE_SQL = "SELECT id, name, age, street, city, state, zip, lng, lat FROM people"
 JSON_RECORDS_WRITE_SQL = "SELECT response_id, fetched_at, status, body FROM api_responses"
 JSON_ENVELOPE_WRITE_SQL = ("SELECT id, name, age, street, city, state, zip, CAST(lng AS DOUBLE) AS lng, "

@@ -44,7 +44,7 @@ def row_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.row_to_json(load(spark, data_dir, "people"))
 
 
-# Reference SQL (DuckDB) for the payload jobs.
+# SQL (DuckDB) for the payload jobs.
 _PEOPLE_TYPE = """'[{"craft":"VARCHAR","name":"VARCHAR"}]'"""
 _USABLE = ("(json_valid(body) AND json_type(body) = 'OBJECT' AND json_exists(body, '$.number') "
            "AND json_type(body, '$.people') = 'ARRAY')")

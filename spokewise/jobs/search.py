@@ -126,7 +126,7 @@ def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.term_stats().where(F.col("_index") == "frompostgres").select("field", "term", "df", "ttf")
 
 
-# Reference SQL (DuckDB) for the search jobs.
+# SQL (DuckDB) for the search jobs.
 USERS_SQL = """
 SELECT DISTINCT action_id AS _id, index_name AS _index, source.id AS source_id, source.name AS name,
        source.street AS street, source.city AS city, source.zip AS zip

@@ -105,7 +105,7 @@ def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([("initial", initial), ("after_append", after)], "phase string, count bigint")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# SQL (DuckDB) for the jobs above.
 _STATIONS = "SELECT station_id, name, region_id, capacity FROM stations"
 TABLE_OVERWRITE_SQL = _STATIONS
 TABLE_APPEND_SQL = f"{_STATIONS} UNION ALL {_STATIONS}"

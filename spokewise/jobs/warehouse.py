@@ -152,7 +152,7 @@ def star_append_load(spark: SparkSession, data_dir: str, day=DAY) -> DataFrame:
     return out.select(*schemas.FACT_SCHEMA.names)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.  Days are UTC.
+# SQL (DuckDB) stating what the jobs above return.  Days are UTC.
 _UTC_DAY = "CAST(timezone('UTC', start_date) AS DATE)"
 _ON_DAY = ("start_date >= TIMESTAMPTZ '2024-03-15 00:00:00+00' "
            "AND start_date < TIMESTAMPTZ '2024-03-16 00:00:00+00'")

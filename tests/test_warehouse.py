@@ -14,7 +14,7 @@ from spokewise.plans import daily
 
 DAY = dt.date(2024, 1, 15)
 
-# Edge cases around one UTC day: first and last instant, null durations,
+# Made-up edge cases around one UTC day: first and last instant, null durations,
 # null station, next day and a null start time.
 EDGE_TRIPS = [
     ("t1", 60, "2024-01-15 00:00:00", "s1"),
