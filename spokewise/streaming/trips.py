@@ -34,20 +34,21 @@ def maintain_daily_fact(wh: Warehouse, trips_stream: DataFrame, checkpoint: str,
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        days = [r["trip_date"] for r in batch.select("trip_date").distinct().collect()]
-        if not days:
-            return
         fresh = batch.select(
             "trip_date", "start_station_id", F.col("total_trips").cast("bigint"),
             F.col("sum_duration_sec").cast("bigint"),
             (F.col("sum_duration_sec") / F.when(F.col("n_durations") > 0, F.col("n_durations"))).alias("avg_duration_sec"),
         )
-        current = wh.read(layer, table).where(F.col("trip_date").isin(days))
+        # Rows of the touched days that this batch does not update; the
+        # semi-join lets dynamic partition pruning read only those days.
+        days = fresh.select("trip_date").distinct()
+        current = wh.read(layer, table).join(days, "trip_date", "left_semi")
         keys = fresh.select(F.col("trip_date").alias("k_day"), F.col("start_station_id").alias("k_station"))
         kept = current.join(keys, (current.trip_date == keys.k_day)
                             & current.start_station_id.eqNullSafe(keys.k_station), "left_anti")
+        # Materialise before overwriting the days it was read from.
         merged = kept.unionByName(fresh).checkpoint(eager=True)
-        wh.replace_days(merged, layer, table, days, "trip_date")
+        wh.write_days(merged, layer, table, "trip_date")
 
     run_available(totals, checkpoint, upsert, "update", None)
     return wh.read(layer, table)
