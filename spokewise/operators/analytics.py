@@ -9,7 +9,7 @@ data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import MICROS_PER_HOUR, utc_day, utc_hour
@@ -128,15 +128,6 @@ TIE_BREAK = ("start_station_id", "duration_sec", "end_date", "start_station_name
              "member_gender", "bike_share_for_all_trip", "start_station_geom", "end_station_geom")
 
 
-def _order_key(cols) -> Column:
-    """A struct that sorts like ``cols`` ascending with nulls first."""
-    parts = []
-    for c in cols:
-        parts.append(F.col(c).isNotNull().alias(f"{c}__set"))
-        parts.append(F.col(c).alias(c))
-    return F.struct(*parts)
-
-
 def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     """Per bike: distinct trips, and how often the next trip starts at a
     station other than where the previous one ended.
@@ -157,16 +148,20 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
         .withColumn("slot", F.floor(F.unix_micros("start_date") / F.lit(MICROS_PER_HOUR)))
     )
     within = Window.partitionBy("bike_number", "slot").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    whole = Window.partitionBy("bike_number", "slot")
     moved = F.col("prev_end").isNotNull() & F.col("start_station_id").isNotNull() & (F.col("prev_end") != F.col("start_station_id"))
+    # The slot's first start and last end are read off the sorted window, and
+    # the aggregate reuses its partitioning and order (no further shuffle).
     per_slot = (
         t.withColumn("prev_end", F.lag("end_station_id").over(within))
-        .withColumn("ord", _order_key(order_cols))
+        .withColumn("rn", F.row_number().over(within))
+        .withColumn("n", F.count(F.lit(1)).over(whole))
         .groupBy("bike_number", "slot")
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.count_if(moved).alias("moves"),
-            F.min_by("start_station_id", "ord").alias("first_start"),
-            F.max_by("end_station_id", "ord").alias("last_end"),
+            F.max(F.when(F.col("rn") == 1, F.col("start_station_id"))).alias("first_start"),
+            F.max(F.when(F.col("rn") == F.col("n"), F.col("end_station_id"))).alias("last_end"),
         )
     )
     across = Window.partitionBy("bike_number").orderBy("slot")

@@ -48,3 +48,37 @@ def run_tag(label: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+# Session settings the jobs are designed for.  They are applied when a
+# session is built (``configure``), never changed on a running session.
+SCALE_CONF = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones, switch joins to broadcast when a side turns out small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Aim shuffle partitions and written files at about 128 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    # Broadcast only sides the optimizer estimates under 64 MB.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Stream state (per day and station, per trip id) kept off-heap in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure(builder, shuffle_partitions: int | None = None, extra: dict | None = None):
+    """Apply :data:`SCALE_CONF` (and ``extra``) to a session builder.
+
+    ``shuffle_partitions`` is the starting partition count before adaptive
+    coalescing; size it so that one partition of the largest shuffle stays
+    well inside an executor's memory (e.g. input bytes / 128 MB).
+    """
+    for key, value in {**SCALE_CONF, **(extra or {})}.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
