@@ -89,3 +89,10 @@ SELECT path, CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
                   THEN json_extract_string(content, '$.records[0].name') END AS first_name
 FROM record_files
 """
+RECORDS_REJECTED_FILES_SQL = """
+SELECT path, CASE WHEN NOT coalesce(json_valid(content) AND json_type(content) = 'OBJECT', false) THEN 'invalid JSON'
+                  ELSE 'no records array' END AS reason
+FROM record_files
+WHERE NOT coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
+                   AND json_type(content, '$.records') = 'ARRAY', false)
+"""

@@ -205,3 +205,11 @@ SEARCH_FIELD_QUERY_SQL = f"""
 SELECT _id, name AS value FROM ({USERS_SQL})
 WHERE _index = 'users' AND len(list_intersect({_TOK.format('name')}, {_TOK.format(_Q_NAME)})) > 0
 """
+INDEX_BULK_REJECTED_SQL = """
+SELECT DISTINCT action_id, index_name,
+       CASE WHEN index_name IS NULL THEN 'missing index name'
+            WHEN index_name <> lower(index_name) THEN 'index name not lower case'
+            ELSE 'missing source' END AS reason
+FROM index_actions
+WHERE index_name IS NULL OR index_name <> lower(index_name) OR source IS NULL
+"""
