@@ -40,9 +40,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     The teleport and dangling mass is routed through one virtual hub node
     that hands it back evenly to every node (N edges, not N^2), so each
     power-iteration step is a single join and aggregate with no global
-    scalar.  PageRank is the chain's stationary distribution restricted to
-    the real nodes and renormalised.  Iteration stops when the L1 change
-    over ``check_every`` steps is below ``tol`` or after ``max_iter`` steps.
+    scalar, and ``check_every`` steps run as one job whose result is
+    checkpointed.  PageRank is the chain's stationary distribution
+    restricted to the real nodes and renormalised.  Iteration stops when the
+    L1 change over ``check_every`` steps is below ``tol`` or after
+    ``max_iter`` steps.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -60,25 +62,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     links = follow.unionByName(to_hub).unionByName(from_hub).checkpoint(eager=True)
     all_nodes = nodes.unionByName(spark.createDataFrame([(_HUB,)], "station_id string"))
     ranks = all_nodes.withColumn("mass", F.lit(1.0 / (n + 1))).checkpoint(eager=True)
-    anchor = ranks
-    for i in range(1, max_iter + 1):
-        step = (links.join(ranks, links.src == ranks.station_id)
-                .groupBy(F.col("dst").alias("station_id")).agg(F.sum(F.col("p") * F.col("mass")).alias("mass")))
-        if i % check_every == 0 or i == max_iter:
-            step = step.checkpoint(eager=True)
-            delta = (step.join(anchor.withColumnRenamed("mass", "old"), "station_id")
-                     .agg(F.sum(F.abs(F.col("mass") - F.col("old")))).first()[0])
-            if ranks is not anchor:
-                ranks.unpersist()
-            ranks = anchor = step
-            if delta < tol:
-                break
-        else:
-            step = step.cache()
-            step.count()
-            if ranks is not anchor:
-                ranks.unpersist()
-            ranks = step
+    done = 0
+    while done < max_iter:
+        steps = min(check_every, max_iter - done)
+        nxt = ranks
+        for _ in range(steps):
+            nxt = (links.join(nxt, links.src == nxt.station_id)
+                   .groupBy(F.col("dst").alias("station_id")).agg(F.sum(F.col("p") * F.col("mass")).alias("mass")))
+        nxt = nxt.checkpoint(eager=True)
+        done += steps
+        delta = (nxt.join(ranks.withColumnRenamed("mass", "old"), "station_id")
+                 .agg(F.sum(F.abs(F.col("mass") - F.col("old")))).first()[0])
+        ranks = nxt
+        if delta < tol:
+            break
     real = ranks.where(F.col("station_id") != _HUB)
     total = real.agg(F.sum("mass")).first()[0]
     return nodes.join(real, "station_id", "left").select(
