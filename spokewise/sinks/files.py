@@ -3,7 +3,9 @@ and one-file-per-row output.
 
 CSV is written in the dialect :mod:`spokewise.sources.files` reads back:
 null as an empty unquoted field, the empty string as ``""``, no trimming,
-and timestamps as ISO text with microseconds and a UTC offset.
+and timestamps as ISO text with microseconds and a UTC offset.  Writers
+refuse an existing target folder unless a mode is passed; only
+:func:`snapshot` replaces its dated folder, which is its purpose.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ WRITE_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, max_records_per_file: int | None = None,
-              mode: str = "overwrite", single_file: bool = False) -> str:
+              mode: str = "errorifexists", single_file: bool = False) -> str:
     """Write CSV shards (or one file) with or without a header line.
 
     ``max_records_per_file`` caps the data rows of every shard.  With
@@ -48,7 +50,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, max_records_per_fil
     return path
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write JSON Lines, keeping null fields and full precision."""
     (df.write.mode(mode).option("ignoreNullFields", "false")
      .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
@@ -65,7 +67,7 @@ def copy_text_lines(df: DataFrame, delimiter: str = ",") -> DataFrame:
     return df.select(F.concat_ws(delimiter, *parts).alias("line"))
 
 
-def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a one-column text DataFrame as text files."""
     df.write.mode(mode).option("lineSep", "\n").text(path)
     return path
