@@ -106,40 +106,57 @@ def station_daily_trips(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def forecast_demand(daily: DataFrame, first_day, last_day, horizon: int = 7, recent_days: int = 7) -> DataFrame:
+def forecast_demand(daily: DataFrame, first_day, last_day, horizon: int = 7) -> DataFrame:
     """Forecast trips per station for the ``horizon`` days after ``last_day``
     from its daily history ``first_day`` .. ``last_day``.
 
-    Forecast = the station's mean trips on that weekday over the history
-    (days without trips count as 0) times the ratio of its mean over the
-    last ``recent_days`` days to its mean over the whole history.
+    Forecast = the station's mean trips per day over the history (days
+    without trips count as 0) times a weekday factor shared by all stations
+    (trips on that weekday over the mean per weekday, pooled over every
+    station so that it is estimated from many days, not a handful).
     """
     first = first_day if isinstance(first_day, dt.date) else dt.date.fromisoformat(str(first_day))
     last = last_day if isinstance(last_day, dt.date) else dt.date.fromisoformat(str(last_day))
     hist = daily.where(F.col("trip_date").between(F.lit(first), F.lit(last)))
     days_total = (last - first).days + 1
-    recent_start = last - dt.timedelta(days=recent_days - 1)
     # How often each weekday (1 = Sunday .. 7 = Saturday) occurs in the history.
     counts: dict[int, int] = {}
     for i in range(days_total):
         wd = (first + dt.timedelta(days=i)).isoweekday() % 7 + 1
         counts[wd] = counts.get(wd, 0) + 1
     occurrences = F.create_map(*[x for k, v in sorted(counts.items()) for x in (F.lit(k), F.lit(v))])
-    per_station = hist.groupBy("start_station_id").agg(
-        (F.sum("trips") / F.lit(days_total)).alias("mean_all"),
-        (F.sum(F.when(F.col("trip_date") >= F.lit(recent_start), F.col("trips")).otherwise(0))
-         / F.lit(min(recent_days, days_total))).alias("mean_recent"),
-    )
-    by_weekday = hist.groupBy("start_station_id", F.dayofweek("trip_date").alias("dow")).agg(F.sum("trips").alias("s"))
+    per_station = hist.groupBy("start_station_id").agg((F.sum("trips") / F.lit(days_total)).alias("mean_all"))
+    overall = hist.agg(F.sum("trips")).first()[0] or 0
+    overall_per_day = overall / days_total if days_total else 0.0
+    weekday = hist.groupBy(F.dayofweek("trip_date").alias("dow")).agg(F.sum("trips").alias("s")).select(
+        "dow", F.when(F.lit(overall_per_day) > 0, F.col("s") / occurrences[F.col("dow")] / F.lit(overall_per_day))
+        .otherwise(F.lit(1.0)).alias("factor"))
     targets = per_station.select(
-        "start_station_id", "mean_all", "mean_recent",
+        "start_station_id", "mean_all",
         F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon)))).alias("forecast_date"),
     ).withColumn("dow", F.dayofweek("forecast_date"))
-    plan = targets.join(by_weekday, ["start_station_id", "dow"], "left")
-    level = F.when(F.col("mean_all") > 0, F.col("mean_recent") / F.col("mean_all")).otherwise(F.lit(1.0))
-    weekday_mean = F.coalesce(F.col("s"), F.lit(0)) / F.coalesce(occurrences[F.col("dow")], F.lit(1))
+    plan = targets.join(F.broadcast(weekday), "dow", "left")
     return plan.select(F.col("start_station_id").alias("station_id"), "forecast_date",
-                       (weekday_mean * level).cast("double").alias("predicted_trips"))
+                       (F.col("mean_all") * F.coalesce("factor", F.lit(1.0))).cast("double").alias("predicted_trips"))
+
+
+def forecast_backtest(daily: DataFrame, first_day, cutoff, horizon: int = 7) -> DataFrame:
+    """Forecast the ``horizon`` days after ``cutoff`` from the history up to
+    it, and report the mean absolute error next to that of predicting each
+    station's historical mean (one row: ``mae``, ``baseline_mae``)."""
+    cut = cutoff if isinstance(cutoff, dt.date) else dt.date.fromisoformat(str(cutoff))
+    first = first_day if isinstance(first_day, dt.date) else dt.date.fromisoformat(str(first_day))
+    fc = forecast_demand(daily, first, cut, horizon)
+    end = cut + dt.timedelta(days=horizon)
+    actual = daily.where(F.col("trip_date").between(F.lit(cut + dt.timedelta(days=1)), F.lit(end))).select(
+        F.col("start_station_id").alias("station_id"), F.col("trip_date").alias("forecast_date"), "trips")
+    days_total = (cut - first).days + 1
+    base = daily.where(F.col("trip_date").between(F.lit(first), F.lit(cut))).groupBy(
+        F.col("start_station_id").alias("station_id")).agg((F.sum("trips") / F.lit(days_total)).alias("base"))
+    scored = (fc.join(actual, ["station_id", "forecast_date"], "left").join(base, "station_id", "left")
+              .select(F.coalesce("trips", F.lit(0)).alias("y"), "predicted_trips", F.coalesce("base", F.lit(0.0)).alias("base")))
+    return scored.agg(F.avg(F.abs(F.col("y") - F.col("predicted_trips"))).alias("mae"),
+                      F.avg(F.abs(F.col("y") - F.col("base"))).alias("baseline_mae"))
 
 
 # Station zones --------------------------------------------------------------

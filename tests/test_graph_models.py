@@ -79,3 +79,13 @@ def test_duration_model_and_classifier_run_on_made_up_rows(spark):
     scores = {r.trip_id: r.p_subscriber for r in ml.score_rider_type(model, ml.subscriber_label(test)).collect()}
     assert all(0 <= p <= 1 for p in scores.values())
     assert all(scores[f"t{d}8"] > scores[f"t{d}18"] for d in range(25, 31))
+
+
+def test_forecast_backtest_tracks_station_means(spark, data_root):
+    trips = spark.read.parquet(os.path.join(data_root, "sf0.01", "trips.parquet"))
+    daily = ml.station_daily_trips(trips)
+    fc = ml.forecast_demand(daily, dt.date(2024, 3, 1), dt.date(2024, 3, 31), 7)
+    assert fc.select("forecast_date").distinct().count() == 7
+    assert fc.where(F.col("predicted_trips") < 0).count() == 0
+    r = ml.forecast_backtest(daily, dt.date(2024, 3, 1), dt.date(2024, 3, 24)).first()
+    assert r.mae <= 1.1 * r.baseline_mae
