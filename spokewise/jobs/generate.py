@@ -29,7 +29,11 @@ def _people(spark, data_dir, n, seed, start=2):
     return _generate(spark, value_pools(load(spark, data_dir, "people")), n, seed, start)
 
 
-def generate_people(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SEED, start: int = 2) -> DataFrame:
+def generate_people(spark: SparkSession, data_dir: str, n: int | None = None, seed: int = SEED, start: int = 2) -> DataFrame:
+    """People with ids ``start`` .. ``start + n - 1``; by default as many as
+    the people table holds, so the job grows with its input."""
+    if n is None:
+        n = load(spark, data_dir, "people").count()
     return _people(spark, data_dir, n, seed, start)
 
 
