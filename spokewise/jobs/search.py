@@ -122,7 +122,7 @@ def index_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index people as documents of ``frompostgres``; report term statistics."""
     index = SearchIndex(spark, os.path.join(run_root(spark, "rows"), "index"))
     people = load(spark, data_dir, "people").select("id", *FIELDS)
-    index.add(indexing.row_documents(people, "frompostgres"))
+    index.add(indexing.row_documents(people, "frompostgres", index.next_id()))
     return index.term_stats().where(F.col("_index") == "frompostgres").select("field", "term", "df", "ttf")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +32,15 @@ def bulk_documents(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs, rejected
 
 
-def row_documents(rows: DataFrame, index_name: str) -> DataFrame:
+def row_documents(rows: DataFrame, index_name: str, first_id: int = 1) -> DataFrame:
     """Rows as documents of one index.  Rows carry no document id, so each
-    gets a fresh unique ``_id`` (repeats and reruns give new documents)."""
-    run = uuid.uuid4().int & ((1 << 20) - 1)
-    _id = F.lit(run << 43) + F.monotonically_increasing_id()
-    return rows.select(F.lit(index_name).alias("_index"), _id.alias("_id"), *rows.columns)
+    gets a new id: ``first_id`` plus its position in a distributed
+    numbering (repeats and reruns give new documents)."""
+    from spokewise.operators.ordering import with_position
+
+    # The scan's row id is unique per row (identical rows stay apart, so a
+    # large group of copies is still split across ranges) and is the same
+    # when a task is recomputed.
+    numbered = with_position(rows.withColumn("__row", F.monotonically_increasing_id()), [F.col("__row")], "__pos")
+    return numbered.select(F.lit(index_name).alias("_index"), (F.col("__pos") + F.lit(first_id)).alias("_id"),
+                           *rows.columns)

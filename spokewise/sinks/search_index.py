@@ -92,6 +92,12 @@ class SearchIndex:
         lengths.write.mode("append").partitionBy("_index", "field").parquet(self._path("lengths"))
         return batch
 
+    def next_id(self) -> int:
+        """One more than the largest document id of any index (1 when empty)."""
+        docs = self._read("documents")
+        top = None if docs is None else docs.agg(F.max("_id")).first()[0]
+        return 1 if top is None else int(top) + 1
+
     def documents(self, index: str) -> DataFrame:
         docs = self._read("documents")
         if docs is None:

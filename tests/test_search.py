@@ -93,3 +93,12 @@ def test_bulk_actions_reject_and_dedupe(spark, scratch):
     index.add(docs, keep_existing_ids=True, batch="b2")
     assert index.documents("users").count() == 1
     assert index.postings("users", "city").count() == 1
+
+
+def test_row_documents_get_new_unique_ids(spark, scratch):
+    index = SearchIndex(spark, os.path.join(scratch, "rows"))
+    rows = spark.createDataFrame([("a",), ("a",), ("b",)], "name string")
+    for _ in range(2):
+        index.add(indexing.row_documents(rows, "frompostgres", index.next_id()))
+    ids = [r._id for r in index.documents("frompostgres").collect()]
+    assert len(ids) == 6 and len(set(ids)) == 6
