@@ -38,9 +38,8 @@ def row_documents(rows: DataFrame, index_name: str, first_id: int = 1) -> DataFr
     numbering (repeats and reruns give new documents)."""
     from spokewise.operators.ordering import with_position
 
-    # The scan's row id is unique per row (identical rows stay apart, so a
-    # large group of copies is still split across ranges) and is the same
-    # when a task is recomputed.
-    numbered = with_position(rows.withColumn("__row", F.monotonically_increasing_id()), [F.col("__row")], "__pos")
+    # Numbered in scan order: the scan's row id keeps identical rows apart,
+    # so a large group of copies is still split across ranges.
+    numbered = with_position(rows, [], "__pos")
     return numbered.select(F.lit(index_name).alias("_index"), (F.col("__pos") + F.lit(first_id)).alias("_id"),
                            *rows.columns)
