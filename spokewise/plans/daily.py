@@ -85,7 +85,7 @@ def load_days(
     batch = trips.where(in_days("start_date", wanted[0], wanted[-1])).withColumn("trip_date", utc_day("start_date"))
     batch = batch.where(F.col("trip_date").isin(wanted))
     batch = checks.assert_rows(batch, F.col("trip_id").isNotNull(), "null trip_id in a REQUIRED column")
-    wh.replace_days(batch, "raw", "trips", wanted, "trip_date")
+    loaded = wh.replace_days(batch, "raw", "trips", wanted, "trip_date")
 
     raw_days = wh.read("raw", "trips").where(F.col("trip_date").isin(wanted))
     fact = raw_days.groupBy("trip_date", "start_station_id").agg(
@@ -93,7 +93,8 @@ def load_days(
         F.sum("duration_sec").cast("bigint").alias("sum_duration_sec"),
         F.avg("duration_sec").alias("avg_duration_sec"),
     )
-    wh.replace_days(fact, "warehouse", "fact_trips_daily", wanted, "trip_date")
+    # Every raw day written has at least one fact row, and no other day has.
+    wh.replace_days(fact, "warehouse", "fact_trips_daily", wanted, "trip_date", present=loaded)
     wh.overwrite(wh_ops.station_dim(stations, regions), "warehouse", "dim_stations")
 
     dim_rows = wh.read("warehouse", "dim_stations").count()

@@ -123,13 +123,15 @@ class Warehouse:
         """Create a table partitioned by the date column ``day_col`` if absent."""
         return self.create_partitioned_table(layer, table, schema, day_col)
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, part_col: str, values: Iterable) -> list:
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, part_col: str, values: Iterable,
+                           present: Iterable | None = None) -> list:
         """Replace the listed partitions of a partitioned table with ``df``.
 
         Every row must belong to one of ``values``; any other row (or a null
         key) fails the write and leaves the table unchanged.  Listed
-        partitions that receive no rows are dropped.  Returns the partition
-        values written.
+        partitions that receive no rows are dropped.  ``present``, when the
+        caller already knows which listed partitions ``df`` fills, saves the
+        scan that finds them.  Returns the partition values written.
         """
         wanted = sorted(set(values))
         target = self.name(layer, table)
@@ -137,17 +139,22 @@ class Warehouse:
         checked = assert_rows(df, F.col(part_col).isin(wanted), f"row outside {part_col} {[str(v) for v in wanted]} for {target}")
         # Which listed partitions get rows: a distinct scan of the key column
         # only (the set is at most the listed values).
-        present = {r[0] for r in df.where(F.col(part_col).isin(wanted)).select(part_col).distinct().collect()}
+        if present is None:
+            present = {r[0] for r in df.where(F.col(part_col).isin(wanted)).select(part_col).distinct().collect()}
+        else:
+            present = set(present) & set(wanted)
         if present:
             self._by_day(checked.select(*cols), part_col).write.insertInto(target, overwrite=True)
         self.drop_partitions(layer, table, part_col, [v for v in wanted if v not in present])
         return sorted(present)
 
-    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable, day_col: str) -> list[dt.date]:
+    def replace_days(self, df: DataFrame, layer: str, table: str, days: Iterable, day_col: str,
+                     present: Iterable | None = None) -> list[dt.date]:
         """Replace the listed days of a day-partitioned table with ``df``;
         a row of another day (or a null day) fails the write, and listed
         days without rows are dropped."""
-        return self.replace_partitions(df, layer, table, day_col, {as_date(d) for d in days})
+        known = None if present is None else {as_date(d) for d in present}
+        return self.replace_partitions(df, layer, table, day_col, {as_date(d) for d in days}, known)
 
     @staticmethod
     def _by_day(df: DataFrame, day_col: str) -> DataFrame:
