@@ -44,7 +44,7 @@ def partition_counts(spark: SparkSession, table: DataFrame, days: Iterable, day_
         .agg(F.count(F.lit(1)).alias("observed"))
     )
     return (
-        day_df.join(F.broadcast(counts), "day", "left")
+        day_df.join(F.broadcast(counts), "day", "left")  # one row per listed day
         .select("day", F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"))
         .withColumn("passed", F.col("observed") > 0)
     )

@@ -135,7 +135,7 @@ def forecast_demand(daily: DataFrame, first_day, last_day, horizon: int = 7) ->
         "start_station_id", "mean_all",
         F.explode(F.sequence(F.lit(last + dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=horizon)))).alias("forecast_date"),
     ).withColumn("dow", F.dayofweek("forecast_date"))
-    plan = targets.join(F.broadcast(weekday), "dow", "left")
+    plan = targets.join(F.broadcast(weekday), "dow", "left")  # seven rows, one per weekday
     return plan.select(F.col("start_station_id").alias("station_id"), "forecast_date",
                        (F.col("mean_all") * F.coalesce("factor", F.lit(1.0))).cast("double").alias("predicted_trips"))
 

@@ -36,6 +36,7 @@ def query_terms(spark: SparkSession, text: str | None) -> DataFrame:
 def match(index: SearchIndex, name: str, field: str, text: str | None) -> DataFrame:
     """``_id`` and the field of every document matching any query token."""
     terms = query_terms(index.spark, text)
+    # The query side is bounded by the query text, so it is broadcast.
     hits = index.postings(name, field).join(F.broadcast(terms), "term", "left_semi").select("_id").distinct()
     return index.documents(name).join(hits, "_id", "left_semi")
 
@@ -51,6 +52,7 @@ def bm25(index: SearchIndex, name: str, field: str, text: str | None, k1: float
     stats = index.lengths(name, field).agg(F.count(F.lit(1)).alias("n"), F.avg("field_len").alias("avglen")).first()
     n, avglen = int(stats["n"]), float(stats["avglen"] or 0.0)
     terms = query_terms(spark, text)
+    # Query terms and their document frequencies: one row per query token.
     post = index.postings(name, field).join(F.broadcast(terms), "term", "left_semi")
     df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))

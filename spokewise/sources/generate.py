@@ -46,6 +46,7 @@ def value_pools(people: DataFrame) -> DataFrame:
     distinct = distinct.where(F.col("value").isNotNull()).distinct()
     numbered = with_position(distinct, [F.col("column"), F.col("value")], "__pos")
     first = numbered.groupBy("column").agg(F.min("__pos").alias("__first"))
+    # One row per person column (eight).
     return numbered.join(F.broadcast(first), "column").select(
         "column", (F.col("__pos") - F.col("__first")).alias("idx"), "value")
 
