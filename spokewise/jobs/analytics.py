@@ -50,6 +50,10 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_duration_quantiles(load(spark, data_dir, "trips"))
 
 
+def route_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.route_duration_profile(load(spark, data_dir, "trips"))
+
+
 # SQL (DuckDB) stating what the jobs above return.  Days and hours are UTC.
 _UTC = "timezone('UTC', start_date)"
 

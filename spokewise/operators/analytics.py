@@ -194,3 +194,18 @@ def approx_duration_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataF
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("start_station_id", "n", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
     )
+
+
+def route_duration_profile(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per route with both ends known: trips with a duration, their mean,
+    and approximate median and 90th percentile (mergeable sketches), to
+    spot routes that run slow."""
+    q = F.percentile_approx("duration_sec", [0.5, 0.9], accuracy)
+    return (
+        trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+                    & F.col("duration_sec").isNotNull())
+        .groupBy("start_station_id", "end_station_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("duration_sec").alias("avg_duration_sec"), q.alias("q"))
+        .select("start_station_id", "end_station_id", "n", "avg_duration_sec",
+                F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
+    )

@@ -75,3 +75,20 @@ def test_approximations_within_bounds(spark, small):
             assert ranks and any(abs(k - math.ceil(q * len(values))) <= tol for k in ranks)
     for r in analytics.approx_distinct_bikes(trips).collect():
         assert r.bikes_est >= 0
+
+
+def test_route_profile_within_rank_bounds(spark, small):
+    trips = spark.read.parquet(os.path.join(small, "trips.parquet"))
+    rows = pq.read_table(os.path.join(small, "trips.parquet")).to_pylist()
+    durations = defaultdict(list)
+    for r in rows:
+        if r["start_station_id"] is not None and r["end_station_id"] is not None and r["duration_sec"] is not None:
+            durations[(r["start_station_id"], r["end_station_id"])].append(r["duration_sec"])
+    got = analytics.route_duration_profile(trips).collect()
+    assert len(got) == len(durations)
+    for r in got:
+        values = sorted(durations[(r.start_station_id, r.end_station_id)])
+        assert r.n == len(values) and abs(r.avg_duration_sec - sum(values) / len(values)) < 1e-6
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and any(abs(k - math.ceil(q * len(values))) <= max(1, 0.01 * len(values)) for k in ranks)
