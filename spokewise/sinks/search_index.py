@@ -86,9 +86,13 @@ class SearchIndex:
         written = self.spark.read.parquet(self._path("documents")).where(F.col("_batch") == batch)
         fields = [f for f in self.fields if f in written.columns]
         post = postings_of(written, fields).withColumn("_batch", F.lit(batch))
-        (post.repartition("_index", "field").sortWithinPartitions("term", "_id")
+        # Range partitioning on the term spreads every (index, field) over
+        # many tasks, each writing files that cover a disjoint, sorted term
+        # range, so a term lookup skips most row groups.
+        (post.repartitionByRange("_index", "field", "term").sortWithinPartitions("term", "_id")
          .write.mode("append").partitionBy("_index", "field").parquet(self._path("postings")))
-        lengths = post.select("_index", "field", "_id", "field_len", "_batch").distinct()
+        posted_now = self.spark.read.parquet(self._path("postings")).where(F.col("_batch") == batch)
+        lengths = posted_now.select("_index", "field", "_id", "field_len", "_batch").distinct()
         lengths.write.mode("append").partitionBy("_index", "field").parquet(self._path("lengths"))
         return batch
 
