@@ -57,6 +57,28 @@ def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") ->
     return path
 
 
+def write_json_array(df: DataFrame, root: str, max_records: int = 100_000, order=None) -> DataFrame:
+    """Write rows as JSON array documents ``[{...}, ...]`` of at most
+    ``max_records`` objects each (null fields kept), one file per shard.
+
+    Rows are numbered with a distributed ranking (in ``order`` when given)
+    and cut into shards of ``max_records``; each shard is one bounded group.
+    Returns one row per file written, computed when consumed.
+    """
+    from spokewise.operators.ordering import with_position
+
+    cols = df.columns
+    numbered = with_position(df, list(order or []), "__pos")
+    shards = (numbered.withColumn("__shard", (F.col("__pos") / max_records).cast("bigint"))
+              .groupBy("__shard").agg(F.array_sort(F.collect_list(F.struct("__pos", F.struct(*cols).alias("r")))).alias("rs")))
+    docs = shards.select(
+        F.format_string("part-%07d.json", F.col("__shard")).alias("path"),
+        F.to_json(F.transform("rs", lambda x: x["r"]), {"ignoreNullFields": "false",
+                                                         "timestampFormat": TIMESTAMP_FORMAT}).alias("content"),
+    )
+    return write_files(docs, root)
+
+
 def copy_text_lines(df: DataFrame, delimiter: str = ",") -> DataFrame:
     """Rows in the database copy text format: one ``line`` per row.
 

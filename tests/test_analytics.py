@@ -92,3 +92,20 @@ def test_route_profile_within_rank_bounds(spark, small):
         for q, est in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and any(abs(k - math.ceil(q * len(values))) <= max(1, 0.01 * len(values)) for k in ranks)
+
+
+def test_latest_merge_is_batch_independent(spark, small):
+    from pyspark.sql import functions as F
+
+    from spokewise.operators import quality
+
+    trips = quality.with_arrival(spark.read.parquet(os.path.join(small, "trips.parquet")))
+    one = quality.merge_latest(trips.limit(0), trips, "trip_id")
+    cut = trips.agg(F.expr("percentile_approx(_arrival.r, 0.5)")).first()[0]
+    first = quality.merge_latest(trips.limit(0), trips.where(F.col("_arrival.r") < cut), "trip_id")
+    first = first.withColumn("_arrival", F.struct(F.lit(None).cast("timestamp").alias("m"), F.lit("").alias("f"), F.lit(-1).cast("long").alias("r")))
+    two = quality.merge_latest(first, trips.where(F.col("_arrival.r") >= cut), "trip_id")
+    again = quality.merge_latest(one.withColumn("_arrival", F.struct(F.lit(None).cast("timestamp").alias("m"), F.lit("").alias("f"), F.lit(-1).cast("long").alias("r"))), trips, "trip_id")
+    key = lambda df: sorted(map(repr, df.collect()))
+    assert key(one) == key(two) == key(again)
+    assert one.count() == trips.select("trip_id").distinct().count()

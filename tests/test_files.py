@@ -124,3 +124,13 @@ def test_strict_load_keeps_target_on_failure(spark, wh, scratch):
         except conversions.LoadRejected:
             pass
         assert wh.read("raw", "stations").count() == 2
+
+
+def test_json_array_documents_round_trip(spark, scratch):
+    df = spark.createDataFrame(AWKWARD, SCHEMA)
+    written = sinks.write_json_array(df, scratch, max_records=3, order=[F.col("id")]).collect()
+    assert sorted(r.path for r in written) == ["part-0000000.json", "part-0000001.json", "part-0000002.json"]
+    first = json.loads(open(os.path.join(scratch, "part-0000000.json")).read())
+    assert [r["id"] for r in first] == [1, 2, 3] and first[0]["s"] is None and "s" in first[0]
+    back = spark.read.schema(SCHEMA).option("multiLine", "true").json(scratch)
+    assert sorted(back.collect()) == sorted(df.collect())
