@@ -69,3 +69,11 @@ def test_signal_stream_builds_each_signalled_day(spark, wh, scratch):
     mart = {r.trip_date: r.sum_total_trips for r in wh.read("warehouse", "mart_trips_daily").collect()}
     assert mart == {first: 4}
     assert daily.signals(wh, daily.MART_PIPELINE).count() == 1
+    # The day's fact changes and the day is signalled again: the mart follows.
+    smaller = ops.daily_fact(trips_frame(spark, ARRIVALS[0]))
+    wh.replace_days(smaller, "warehouse", "fact_trips_daily", [first], "trip_date")
+    daily.signal(wh, daily.LOAD_PIPELINE, spark.createDataFrame([(first, 1)], "day date, rows bigint"))
+    signals.mart_from_signals(wh, ckpt)
+    mart = {r.trip_date: r.sum_total_trips for r in wh.read("warehouse", "mart_trips_daily").collect()}
+    assert mart == {first: 2}
+    assert daily.signals(wh, daily.MART_PIPELINE).count() == 2
