@@ -8,9 +8,10 @@
 * ``bool``    a scored must-match combined with unscored filters
 * ``top_hits``, ``total``, ``pages`` and ``page_after`` for result handling
 
-Query tokens come from the same Spark tokenizer as the postings.  The query
-side is tiny and broadcast; the postings are read only for the index, field
-and query terms.
+Query tokens come from the same Spark tokenizer as the postings.  They are
+bounded by the query text and filter the postings as literals, so only the
+index and field partitions are listed and row groups without the terms are
+skipped.
 """
 
 from __future__ import annotations
@@ -27,17 +28,20 @@ K1 = 1.2
 B = 0.75
 
 
-def query_terms(spark: SparkSession, text: str | None) -> DataFrame:
-    """The distinct tokens of a query text, one row each."""
+def query_terms(spark: SparkSession, text: str | None) -> list[str]:
+    """The distinct tokens of a query text, from the same Spark tokenizer
+    as the postings.  Bounded by the query text, so they are brought back
+    and used as a literal filter that reaches the postings scan."""
     q = spark.createDataFrame([(text,)], T.StructType([T.StructField("q", T.StringType())]))
-    return q.select(F.explode(F.array_distinct(tokens(F.col("q")))).alias("term"))
+    return sorted(q.select(F.array_distinct(tokens(F.col("q"))).alias("t")).first()["t"] or [])
 
 
 def match(index: SearchIndex, name: str, field: str, text: str | None) -> DataFrame:
     """``_id`` and the field of every document matching any query token."""
     terms = query_terms(index.spark, text)
-    # The query side is bounded by the query text, so it is broadcast.
-    hits = index.postings(name, field).join(F.broadcast(terms), "term", "left_semi").select("_id").distinct()
+    # A literal term filter: pushed to the scan, where the term-sorted
+    # postings files let Parquet statistics skip row groups.
+    hits = index.postings(name, field).where(F.col("term").isin(terms)).select("_id").distinct()
     return index.documents(name).join(hits, "_id", "left_semi")
 
 
@@ -52,8 +56,8 @@ def bm25(index: SearchIndex, name: str, field: str, text: str | None, k1: float
     stats = index.lengths(name, field).agg(F.count(F.lit(1)).alias("n"), F.avg("field_len").alias("avglen")).first()
     n, avglen = int(stats["n"]), float(stats["avglen"] or 0.0)
     terms = query_terms(spark, text)
-    # Query terms and their document frequencies: one row per query token.
-    post = index.postings(name, field).join(F.broadcast(terms), "term", "left_semi")
+    post = index.postings(name, field).where(F.col("term").isin(terms))
+    # Document frequencies: one row per query token, so broadcast.
     df = post.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(1.0) + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("field_len") / F.lit(avglen))

@@ -35,3 +35,16 @@ def test_partition_filter_prunes_fact_days(spark, wh, small):
     wh.replace_days(fact, "warehouse", "fact", days, "trip_date")
     text = plan_text(ops.filter_partition(wh.read("warehouse", "fact"), days[0]))
     assert "PartitionFilters: [isnotnull(trip_date" in text
+
+
+def test_term_lookup_reaches_the_postings_scan(spark, scratch):
+    from spokewise.operators import search
+    from spokewise.sinks.search_index import SearchIndex
+
+    docs = spark.createDataFrame([(1, "North Riverton"), (2, "Falls")], "_id bigint, city string")
+    index = SearchIndex(spark, os.path.join(scratch, "index"), fields=("city",))
+    index.add(docs.selectExpr("'users' AS _index", "_id", "city"))
+    one = plan_text(search.match(index, "users", "city", "riverton"))
+    assert "EqualTo(term,riverton)" in one
+    two = plan_text(search.match(index, "users", "city", "north riverton"))
+    assert "In(term, [north,riverton])" in two
