@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.tables import sampled
 from spokewise.llm.words import WORD, text_blocks, text_bytes
 
 UNKNOWN = "und"
@@ -114,8 +115,7 @@ def learn_languages(labelled: DataFrame, key: Column | None = None, max_texts: i
     is null are passed over.  Of more than ``max_texts`` rows, about that many
     are taken by the hash of ``key`` (of ``doc_id`` by default)."""
     rows = labelled.where("lang is not null and text is not null")
-    share = min(1.0, max_texts / max(1, rows.select("lang").count()))
-    picked = F.xxhash64(F.col("doc_id") if key is None else key, F.lit(1)) <= F.lit(int(share * (2**64 - 1)) - 2**63)
+    picked = sampled("doc_id" if key is None else key, max_texts / max(1, rows.select("lang").count()), salt=1)
     scripts = _script_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +135,7 @@ def learn_languages(labelled: DataFrame, key: Column | None = None, max_texts: i
     sample = rows.where(picked).select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).repartition(8)
     grams: dict[str, np.ndarray] = {}
     words: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(count, "lang string, grams binary, words binary").toLocalIterator():
+    for row in sample.mapInArrow(count, "lang string, grams binary, words binary").collect():
         grams[row.lang] = grams.get(row.lang, 0) + np.frombuffer(row.grams, np.int64)
         words[row.lang] = words.get(row.lang, 0) + np.frombuffer(row.words, np.int64)
     languages = sorted(grams)

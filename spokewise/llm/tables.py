@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.session import run_root
@@ -21,6 +21,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(key: Column | str, share: float, salt: int = 0) -> Column:
+    """Whether a row is in the sample of about ``share`` of all values of ``key``."""
+    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1_000_000)) < F.lit(int(min(1.0, share) * 1_000_000))
+
+
 def in_tiles(df: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Deal the rows of each ``group`` into blocks of about ``size`` rows and
     repeat each block once per partner block, so that any two rows of a group
