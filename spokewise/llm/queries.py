@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import benchmark_leaks, languages, mixing, near_copies, recurring_lines
+from spokewise.llm import benchmark_leaks, fingerprints, languages, mixing, near_copies, recurring_lines, url_filter
 from spokewise.session import load
 
 # Wanted shares of a training mix's tokens by the labels' domains.
 MIX = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 
+ALLOWED_SITES = ["org/", "com/fr/"]
+BLOCKED_SITES = ["example.org/es/", "example.org/en/1", "com/de/"]
+
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
@@ -46,3 +49,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, copied or paraphrased."""
     return benchmark_leaks.benchmark_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how it changes with an edit."""
+    return fingerprints.fingerprint_documents(load(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the site rules on every page."""
+    return url_filter.judge_urls(load(spark, data_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)
