@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import benchmark_leaks, fingerprints, languages, mixing, near_copies, recurring_lines, url_filter
+from spokewise.llm import benchmark_leaks, fingerprints, languages, mixing, near_copies, private_data, recurring_lines, url_filter
 from spokewise.session import load
 
 # Wanted shares of a training mix's tokens by the labels' domains.
@@ -59,3 +59,12 @@ def fingerprints_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the site rules on every page."""
     return url_filter.judge_urls(load(spark, data_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)
+
+
+def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data and words that disclose it."""
+    found = private_data.private_spans(load(spark, data_dir, "documents"))
+    by_form = F.filter("spans", lambda s: s["kind"] < private_data.KINDS.index("term"))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(private_data.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(private_data.joined_spans(by_form), 256).alias("base_sha256"),
+                        private_data.joined_spans(F.col("spans")).alias("spans"))
