@@ -110,8 +110,9 @@ def with_domains(docs: DataFrame, model: DomainModel, carry: list[str]) -> DataF
         for batch in text_blocks(batches, "__text"):
             doc, word, n = _present(batch.column("__text"))
             word = model.column[word]
-            scores = np.stack([np.bincount(doc, weights=model.weights[word, k], minlength=len(n)) for k in range(len(model.domains))], axis=1) + model.prior
-            belief = pa.array(_softmax(scores).tolist(), pa.list_(pa.float64()))
+            scores = [np.bincount(doc, weights=model.weights[word, k], minlength=len(n)) for k in range(len(model.domains))]
+            belief = _softmax(np.stack(scores, axis=1) + model.prior).tolist() if scores else [[]] * len(n)
+            belief = pa.array(belief, pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), pa.array(n), belief], [*carry, "n_tokens", "belief"])
 
     rows = docs.select(*carry, F.col("text").cast("string").alias("__text"))
