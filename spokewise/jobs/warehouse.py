@@ -59,13 +59,9 @@ def dim_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.station_dim(load(spark, data_dir, "stations"), load(spark, data_dir, "regions"))
 
 
-def span_fact(trips: DataFrame) -> DataFrame:
-    """The daily fact over the whole load span in one aggregate."""
-    return ops.daily_fact(trips.where(in_days("start_date", *SPAN)))
-
-
 def mart_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_mart(span_fact(_trips(spark, data_dir)))
+    """Trips per UTC day, for every day that has trips."""
+    return ops.daily_mart(ops.daily_fact(_trips(spark, data_dir).where("start_date is not null")))
 
 
 def check_non_empty(spark: SparkSession, data_dir: str, day=DAY) -> DataFrame:
@@ -195,6 +191,7 @@ SELECT s.station_id, s.name AS station_name, r.name AS region_name, s.capacity
 FROM stations s JOIN regions r ON s.region_id = CAST(r.region_id AS VARCHAR)
 """
 
+MART_SQL = f"SELECT {_UTC_DAY} AS trip_date, count(*) AS sum_total_trips FROM trips WHERE start_date IS NOT NULL GROUP BY 1"
 MART_OF_SPAN_SQL = f"SELECT {_UTC_DAY} AS trip_date, count(*) AS sum_total_trips FROM trips WHERE {_IN_SPAN} GROUP BY 1"
 
 CHECK_PARTITION_SQL = f"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.components import component_labels
 from spokewise.session import shared_dir
 
 
@@ -76,28 +77,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = nxt
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks still moved by {delta:.3g} after {max_iter} steps")
     real = ranks.where(F.col("station_id") != _HUB)
     total = real.agg(F.sum("mass")).first()[0]
     return nodes.join(real, "station_id", "left").select(
         "station_id", (F.coalesce(F.col("mass"), F.lit(0.0)) / F.lit(total)).alias("rank"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest id (code point order) of its
-    undirected connected component, by min-label propagation."""
-    shared_dir(nodes.sparkSession)
-    und = (edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-           .unionByName(edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct().checkpoint(eager=True))
-    labels = nodes.select("station_id", F.col("station_id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offers = (und.join(labels, und.src == labels.station_id).groupBy(F.col("dst").alias("station_id"))
-                  .agg(F.min("component").alias("offer")))
-        new = (labels.join(offers, "station_id", "left")
-               .select("station_id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                       (F.col("offer") < F.col("component")).alias("changed"))).checkpoint(eager=True)
-        changed = new.where("changed").limit(1).count()
-        labels = new.drop("changed")
-        if not changed:
-            break
-    return labels
+    undirected connected component."""
+    labels = component_labels(edges.select("src", "dst")).withColumnRenamed("node", "station_id")
+    return (nodes.select("station_id").join(labels, "station_id", "left")
+            .select("station_id", F.coalesce("component", "station_id").alias("component")))

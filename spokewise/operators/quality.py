@@ -25,14 +25,12 @@ def exact_dedup(df: DataFrame) -> DataFrame:
 def with_arrival(df: DataFrame, name: str = "_arrival") -> DataFrame:
     """Add the row's position in table order, taken from the file scan.
 
-    The position is (file modification time, file path, row index in the
-    file), which Parquet exposes as hidden metadata, so it is exact however
-    the scan is split; files are taken in the order they were written.
-    Must be applied directly to a file scan.
+    The position is (file path, row index in the file), which Parquet
+    exposes as hidden metadata, so it is exact however the scan is split and
+    the same for a copy of the files.  Must be applied directly to a file scan.
     """
     return df.withColumn(name, F.struct(
-        F.col("_metadata.file_modification_time").alias("m"), F.col("_metadata.file_path").alias("f"),
-        F.col("_metadata.row_index").alias("r")))
+        F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")))
 
 
 def merge_latest(target: DataFrame, arrivals: DataFrame, key: str, order: str = "_arrival") -> DataFrame:

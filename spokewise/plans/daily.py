@@ -49,11 +49,13 @@ def ensure_tables(wh: Warehouse) -> None:
 
 
 def signal(wh: Warehouse, pipeline: str, day_rows: DataFrame) -> None:
-    """Append ready signals; ``day_rows`` holds ``day`` and ``rows``."""
+    """Append ready signals; ``day_rows`` holds ``day`` and ``rows``, and may
+    hold ``signalled_at`` (null or absent: now)."""
+    at = F.col("signalled_at") if "signalled_at" in day_rows.columns else F.lit(None)
     wh.append(
         day_rows.select(
             F.lit(pipeline).alias("pipeline"), F.col("day").cast("date").alias("day"),
-            F.col("rows").cast("bigint").alias("rows"), F.current_timestamp().alias("signalled_at"),
+            F.col("rows").cast("bigint").alias("rows"), F.coalesce(at, F.current_timestamp()).alias("signalled_at"),
         ),
         "control", "signals",
     )
@@ -141,31 +143,37 @@ def backfill(wh, trips, stations, regions, first, last, batch_days: int = 31,
 
 
 def pending_mart_days(wh: Warehouse, upstream: str = LOAD_PIPELINE, pipeline: str = MART_PIPELINE) -> list[dt.date]:
-    """Days whose latest upstream signal is newer than their latest mart signal."""
+    """Days whose latest upstream signal is newer than the one that their
+    latest mart signal carries on."""
     up = signals(wh, upstream).groupBy("day").agg(F.max("signalled_at").alias("ready_at"))
     mine = signals(wh, pipeline).groupBy("day").agg(F.max("signalled_at").alias("built_at"))
     todo = up.join(mine, "day", "left").where(F.col("built_at").isNull() | (F.col("ready_at") > F.col("built_at")))
     return sorted(r["day"] for r in todo.select("day").collect())
 
 
-def build_mart_days(wh: Warehouse, days: Iterable, pipeline: str = MART_PIPELINE) -> list[dt.date]:
+def build_mart_days(wh: Warehouse, days: Iterable, pipeline: str = MART_PIPELINE,
+                    upstream: str = LOAD_PIPELINE) -> list[dt.date]:
     """Replace the mart partitions of ``days`` from the current fact and
-    signal each day written."""
+    signal each day written.
+
+    A mart signal carries the time of the latest upstream signal from before
+    the build, so that one that arrives meanwhile leads to a rebuild.
+    """
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
         return []
     ensure_tables(wh)
+    seen = dict(signals(wh, upstream).where(F.col("day").isin(wanted)).groupBy("day").agg(F.max("signalled_at")).collect())
     fact = wh.read("warehouse", "fact_trips_daily").where(F.col("trip_date").isin(wanted))
     written = wh.replace_days(wh_ops.daily_mart(fact), "warehouse", "mart_trips_daily", wanted, "trip_date")
     if written:
-        mart = wh.read("warehouse", "mart_trips_daily").where(F.col("trip_date").isin(written))
-        signal(wh, pipeline, mart.select(F.col("trip_date").alias("day"), F.lit(1).alias("rows")))
+        signal(wh, pipeline, wh.spark.createDataFrame([(d, 1, seen.get(d)) for d in written], "day date, rows bigint, signalled_at timestamp"))
     return written
 
 
 def refresh_mart(wh: Warehouse, upstream: str = LOAD_PIPELINE, pipeline: str = MART_PIPELINE) -> DataFrame:
     """Rebuild the mart days the daily load signalled since the last refresh."""
-    build_mart_days(wh, pending_mart_days(wh, upstream, pipeline), pipeline)
+    build_mart_days(wh, pending_mart_days(wh, upstream, pipeline), pipeline, upstream)
     return wh.read("warehouse", "mart_trips_daily")
 
 

@@ -136,11 +136,15 @@ class Warehouse:
         wanted = sorted(set(values))
         target = self.name(layer, table)
         cols = self.spark.table(target).columns
-        checked = assert_rows(df, F.col(part_col).isin(wanted), f"row outside {part_col} {[str(v) for v in wanted]} for {target}")
+        belongs = F.coalesce(F.col(part_col).isin(wanted), F.lit(False))
+        outside = f"row outside {part_col} {[str(v) for v in wanted]} for {target}"
+        checked = assert_rows(df, belongs, outside)
         # Which listed partitions get rows: a distinct scan of the key column
-        # only (the set is at most the listed values).
+        # only (the listed values, and one null for any other row).
         if present is None:
-            present = {r[0] for r in df.where(F.col(part_col).isin(wanted)).select(part_col).distinct().collect()}
+            present = {r[0] for r in df.select(F.when(belongs, F.col(part_col))).distinct().collect()}
+            if None in present:
+                raise ValueError(outside)
         else:
             present = set(present) & set(wanted)
         if present:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from spokewise import schemas
 from spokewise.session import run_tag
 from spokewise.sinks.tables import Warehouse
 
@@ -46,24 +44,3 @@ def scratch():
 @pytest.fixture()
 def wh(spark, scratch):
     return Warehouse(spark, scratch, run_tag("t"))
-
-
-def ts(text: str) -> dt.datetime:
-    """A UTC instant from ``YYYY-MM-DD HH:MM:SS[.ffffff]``."""
-    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
-
-
-def trips_frame(spark, rows):
-    """Trips with the declared schema from (trip_id, duration, start, station[, end_station, bike]) tuples."""
-    full = []
-    for r in rows:
-        trip_id, duration, start, station = r[:4]
-        end_station = r[4] if len(r) > 4 else None
-        bike = r[5] if len(r) > 5 else None
-        start_ts = ts(start) if start else None
-        values = {c: None for c in schemas.TRIPS_COLUMNS}
-        values.update(trip_id=trip_id, duration_sec=duration, start_date=start_ts, start_station_id=station,
-                      end_station_id=end_station, bike_number=bike,
-                      end_date=start_ts + dt.timedelta(seconds=duration or 0) if start_ts else None)
-        full.append(tuple(values[c] for c in schemas.TRIPS_COLUMNS))
-    return spark.createDataFrame(full, schemas.TRIPS_SCHEMA)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
-from conftest import trips_frame
+from frames import trips_frame
 from spokewise.operators import analytics
 
 

@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import trips_frame
+from frames import trips_frame
 from spokewise.operators import graph, ml
 from spokewise.sources.generate import generate_people, value_pools
 

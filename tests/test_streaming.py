@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import trips_frame
+from frames import trips_frame
 from spokewise import schemas
 from spokewise.operators import warehouse as ops
 from spokewise.plans import daily

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import trips_frame
+from frames import trips_frame
 from spokewise.operators import checks
 from spokewise.operators import warehouse as ops
 from spokewise.plans import daily
