@@ -23,7 +23,7 @@ from spokewise.llm.words import SYMBOL, split_words, text_blocks
 
 # At most about this many labelled documents are read to learn from.
 TRAINING_TEXTS = 10_000
-_FEATURES = 1 << 18
+_FEATURES = 1 << 17
 # A word is used if its share of texts in a domain is this many standard errors off its share elsewhere.
 SIGNIFICANCE = 5.0
 # Weight of keeping rates near one against meeting the targets.
@@ -46,7 +46,7 @@ class DomainModel:
 def _present(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, hashed word) pairs without repeats, and the word count of each text."""
     words = split_words(texts, SYMBOL, lower=False)
-    pairs = np.unique(words.doc * _FEATURES + (words.hash >> np.uint64(46)).astype(np.int64))
+    pairs = np.unique(words.doc * _FEATURES + (words.hash >> np.uint64(47)).astype(np.int64))
     return pairs // _FEATURES, pairs % _FEATURES, np.diff(words.first)
 
 
@@ -106,16 +106,19 @@ def with_domains(docs: DataFrame, model: DomainModel, carry: list[str]) -> DataF
     """The columns ``carry`` of ``docs``, ``n_tokens`` (words and runs of
     symbols in ``text``) and ``belief``, each domain's probability."""
 
+    # A carried text is not sent twice.
+    source = "text" if "text" in carry and docs.schema["text"].dataType.simpleString() == "string" else "__text"
+
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches, "__text"):
-            doc, word, n = _present(batch.column("__text"))
+        for batch in text_blocks(batches, source):
+            doc, word, n = _present(batch.column(source))
             word = model.column[word]
             scores = [np.bincount(doc, weights=model.weights[word, k], minlength=len(n)) for k in range(len(model.domains))]
             belief = _softmax(np.stack(scores, axis=1) + model.prior).tolist() if scores else [[]] * len(n)
             belief = pa.array(belief, pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), pa.array(n), belief], [*carry, "n_tokens", "belief"])
 
-    rows = docs.select(*carry, F.col("text").cast("string").alias("__text"))
+    rows = docs.select(*carry, *([] if source == "text" else [F.col("text").cast("string").alias(source)]))
     fields = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)
     return rows.mapInArrow(classify, f"{fields}, n_tokens bigint, belief array<double>")
 

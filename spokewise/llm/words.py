@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in blocks of about this many bytes, which bounds memory.
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 
 _K = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
