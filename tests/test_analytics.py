@@ -103,9 +103,9 @@ def test_latest_merge_is_batch_independent(spark, small):
     one = quality.merge_latest(trips.limit(0), trips, "trip_id")
     cut = trips.agg(F.expr("percentile_approx(_arrival.r, 0.5)")).first()[0]
     first = quality.merge_latest(trips.limit(0), trips.where(F.col("_arrival.r") < cut), "trip_id")
-    first = first.withColumn("_arrival", F.struct(F.lit(None).cast("timestamp").alias("m"), F.lit("").alias("f"), F.lit(-1).cast("long").alias("r")))
+    first = first.withColumn("_arrival", F.struct(F.lit("").alias("f"), F.lit(-1).cast("long").alias("r")))
     two = quality.merge_latest(first, trips.where(F.col("_arrival.r") >= cut), "trip_id")
-    again = quality.merge_latest(one.withColumn("_arrival", F.struct(F.lit(None).cast("timestamp").alias("m"), F.lit("").alias("f"), F.lit(-1).cast("long").alias("r"))), trips, "trip_id")
+    again = quality.merge_latest(one.withColumn("_arrival", F.struct(F.lit("").alias("f"), F.lit(-1).cast("long").alias("r"))), trips, "trip_id")
     key = lambda df: sorted(map(repr, df.collect()))
     assert key(one) == key(two) == key(again)
     assert one.count() == trips.select("trip_id").distinct().count()
