@@ -75,10 +75,11 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, max_texts: int = TRAININ
         return DomainModel([], np.zeros(_FEATURES, np.int32), np.zeros((1, 0)), np.zeros(0))
     label = np.array([domains.index(r.domain) for r in sample])
     words = [np.frombuffer(r.words, np.int32) for r in sample]
-    doc, word = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words)
     truth = np.eye(len(domains))[label]
     size = truth.sum(axis=0)
-    have = np.stack([np.bincount(word, weights=truth[doc, k], minlength=_FEATURES) for k in range(len(domains))], axis=1)
+    have = np.zeros((_FEATURES, len(domains)))
+    for w, k in zip(words, label, strict=True):
+        have[w, k] += 1
     rest = np.maximum(len(sample) - size, 1)
     inside, outside = have / np.maximum(size, 1), (have.sum(axis=1, keepdims=True) - have) / rest
     both = (have.sum(axis=1, keepdims=True) + 1) / (len(sample) + 2)
@@ -86,8 +87,9 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, max_texts: int = TRAININ
     used = np.flatnonzero((np.abs(inside - outside) > SIGNIFICANCE * error).any(axis=1))
     column = np.zeros(_FEATURES, np.int32)
     column[used] = np.arange(1, len(used) + 1)
-    keep = column[word] > 0
-    doc, word = doc[keep], column[word[keep]]
+    # Only the words used are joined into one array, which keeps the driver's memory low.
+    words = [column[w[column[w] > 0]] for w in words]
+    doc, word = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words)
     weights, prior = np.zeros((len(used) + 1, len(domains))), np.log((size + 1) / (size.sum() + len(domains)))
     speed = np.zeros_like(weights)
     step = 4 / (1 + np.bincount(doc, minlength=len(sample)).mean())
