@@ -81,7 +81,10 @@ def check_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.required(_trips(spark, data_dir), schemas.required_columns(schemas.TRIPS_FIELDS))
+    """Publish trips to a fresh warehouse if no required column has a null;
+    returns the nulls of each required column."""
+    return daily.publish_complete(fresh_warehouse(spark, "required"), _trips(spark, data_dir),
+                                  schemas.required_columns(schemas.TRIPS_FIELDS), "raw", "trips_published")
 
 
 def trips_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +96,10 @@ def trips_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge trips, in table order, into an empty table keyed by trip_id."""
+    """Merge trips, in table order, into a new table keyed by trip_id."""
     arrivals = quality.with_arrival(_trips(spark, data_dir))
-    empty = arrivals.limit(0)
-    return quality.merge_latest(empty, arrivals, "trip_id").select(*schemas.TRIPS_COLUMNS)
+    merged = daily.merge_arrivals(fresh_warehouse(spark, "upsert"), arrivals, "trip_id", "warehouse", "trips_by_id")
+    return merged.select(*schemas.TRIPS_COLUMNS)
 
 
 def trips_backfill_all_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def merge_latest(target: DataFrame, arrivals: DataFrame, key: str, order: str =
     cols = [c for c in arrivals.columns if c != order]
     order_type = arrivals.schema[order].dataType
     t = target.select(*cols, F.struct(F.lit(0).alias("src"),
-                                      F.col(order) if order in target.columns else F.lit(None).cast(order_type)).alias("__rank"))
+                                      (F.col(order) if order in target.columns else F.lit(None).cast(order_type)).alias(order)).alias("__rank"))
     a = arrivals.select(*cols, F.struct(F.lit(1).alias("src"), F.col(order)).alias("__rank"))
     both = t.unionByName(a)
     latest = both.groupBy(F.col(key).alias("__key")).agg(F.max("__rank").alias("__latest"))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from spokewise import schemas
 from spokewise.functions.dates import as_date, day_range, in_days, utc_day
-from spokewise.operators import checks, warehouse as wh_ops
+from spokewise.operators import checks, quality, warehouse as wh_ops
 from spokewise.sinks.tables import Warehouse
 
 LOAD_PIPELINE = "daily_trips_load"
@@ -198,6 +198,24 @@ def star_append_load(wh: Warehouse, trips, stations, regions, day) -> DataFrame:
     return wh.read("warehouse", "fact_trips_daily_append")
 
 
+def publish_complete(wh: Warehouse, batch: DataFrame, required: Iterable[str], layer: str, table: str) -> DataFrame:
+    """Replace a table with ``batch``, unless a required column has a null:
+    then the table stays as it is.  Returns the report of the check."""
+    report = checks.required(batch, required)
+    rows = report.collect()
+    if all(r["passed"] for r in rows):
+        wh.overwrite(batch, layer, table)
+    return wh.spark.createDataFrame(rows, report.schema)
+
+
+def merge_arrivals(wh: Warehouse, arrivals: DataFrame, key: str, layer: str, table: str) -> DataFrame:
+    """Merge ``arrivals`` (ordered by ``_arrival``) into a table with one row
+    per ``key``, created when absent; the later row wins.  Returns the table."""
+    target = wh.read(layer, table) if wh.exists(layer, table) else arrivals.limit(0)
+    wh.overwrite(quality.merge_latest(target, arrivals, key), layer, table)
+    return wh.read(layer, table)
+
+
 def reload_late_days(wh: Warehouse, trips: DataFrame, late: DataFrame, stations, regions,
                      pipeline: str = LOAD_PIPELINE) -> list:
     """Reload only the days that received late trips.

@@ -11,9 +11,9 @@
 
 Indexing appends: documents are written first, then their postings are
 built from the written batch, so generated document ids are fixed before
-anything refers to them.  A batch is identified by ``_batch``; the
-collection statistics of a batch (its ``lengths`` rows) are written last
-and mark the batch complete, so a repeated batch finishes what is missing.
+anything refers to them.  A batch is identified by ``_batch``, and each of
+its three writes is skipped if that table already holds the batch, so a
+repeated batch finishes what is missing and doubles nothing.
 """
 
 from __future__ import annotations
@@ -31,15 +31,20 @@ from spokewise.functions.text import tokens
 TEXT_FIELDS = ("name", "street", "city", "zip")
 
 
-def postings_of(docs: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Postings of documents: one row per field, term and document."""
+def field_tokens(docs: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """One row per document and field that has tokens."""
     per_field = docs.select(
         "_index", "_id",
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f).cast("string")).alias("toks"))
                             for f in fields])).alias("e"),
     ).select("_index", "_id", "e.field", "e.toks", F.size("e.toks").alias("field_len"))
+    return per_field.where(F.col("field_len") > 0)
+
+
+def postings_of(docs: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Postings of documents: one row per field, term and document."""
     return (
-        per_field.where(F.col("field_len") > 0)
+        field_tokens(docs, fields)
         .select("_index", "field", "_id", "field_len", F.explode("toks").alias("term"))
         .groupBy("_index", "field", "term", "_id", "field_len")
         .agg(F.count(F.lit(1)).alias("tf"))
@@ -80,22 +85,28 @@ class SearchIndex:
             if keep_existing_ids and existing is not None:
                 new = new.join(existing.select("_index", "_id").distinct(), ["_index", "_id"], "left_anti")
             new.write.mode("append").partitionBy("_index").parquet(self._path("documents"))
-        posted = self._read("lengths")
-        if posted is not None and posted.where(F.col("_batch") == batch).limit(1).count() > 0:
+        written = self._read("documents")
+        if written is None:  # no batch has had a document yet
             return batch
-        written = self.spark.read.parquet(self._path("documents")).where(F.col("_batch") == batch)
+        written = written.where(F.col("_batch") == batch)
         fields = [f for f in self.fields if f in written.columns]
-        post = postings_of(written, fields).withColumn("_batch", F.lit(batch))
-        # Range partitioning on the term spreads every (index, field) over
-        # many tasks, each writing files that cover a disjoint, sorted term
-        # range, so a term lookup skips most row groups.
-        (post.repartitionByRange("_index", "field", "term").sortWithinPartitions("term", "_id")
-         .write.mode("append").partitionBy("_index", "field").parquet(self._path("postings")))
-        posted_now = self.spark.read.parquet(self._path("postings")).where(F.col("_batch") == batch)
-        lengths = posted_now.select("_index", "field", "_id", "field_len", "_batch").distinct()
-        lengths.write.mode("append").partitionBy("_index", "field").parquet(self._path("lengths"))
+        if not self._holds("postings", batch):
+            post = postings_of(written, fields).withColumn("_batch", F.lit(batch))
+            # Range partitioning on the term and id spreads every (index,
+            # field), and a very common term too, over many tasks, each
+            # writing files that cover a disjoint, sorted term range, so a
+            # term lookup skips most row groups.
+            (post.repartitionByRange("_index", "field", "term", "_id").sortWithinPartitions("term", "_id")
+             .write.mode("append").partitionBy("_index", "field").parquet(self._path("postings")))
+        if not self._holds("lengths", batch):
+            lengths = field_tokens(written, fields).select("_index", "field", "_id", "field_len").withColumn("_batch", F.lit(batch))
+            lengths.write.mode("append").partitionBy("_index", "field").parquet(self._path("lengths"))
         return batch
 
+    def _holds(self, table: str, batch: str) -> bool:
+        rows = self._read(table)
+        return rows is not None and rows.where(F.col("_batch") == batch).limit(1).count() > 0
+
     def next_id(self) -> int:
         """One more than the largest document id of any index (1 when empty)."""
         docs = self._read("documents")

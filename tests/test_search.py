@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators import indexing, search
@@ -95,6 +96,36 @@ def test_bulk_actions_reject_and_dedupe(spark, scratch):
     assert index.postings("users", "city").count() == 1
 
 
+@pytest.mark.parametrize("stop_at", ["postings", "lengths"])
+def test_a_stopped_batch_is_finished_without_doubling(spark, scratch, monkeypatch, stop_at):
+    index = SearchIndex(spark, os.path.join(scratch, "stopped"))
+    docs = spark.createDataFrame([("users", 1, "a b"), ("users", 2, "a")], "_index string, _id bigint, name string")
+    path = index._path
+
+    def stop(table):
+        if table == stop_at:
+            raise RuntimeError("stopped")
+        return path(table)
+
+    holds = index._holds
+    monkeypatch.setattr(index, "_holds", lambda table, batch: stop(table) and holds(table, batch))
+    with pytest.raises(RuntimeError):
+        index.add(docs, batch="b")
+    monkeypatch.undo()
+    index.add(docs, batch="b")
+    index.add(docs, batch="b")
+    assert sorted((r.term, r.df) for r in index.term_stats().collect()) == [("a", 2), ("b", 1)]
+    assert sorted((r._id, r.field_len) for r in index.lengths("users", "name").collect()) == [(1, 2), (2, 1)]
+
+
+def test_a_first_batch_without_documents(spark, scratch):
+    index = SearchIndex(spark, os.path.join(scratch, "none"))
+    docs = spark.createDataFrame([("users", 1, "a")], "_index string, _id bigint, name string")
+    index.add(docs.limit(0))
+    index.add(docs)
+    assert index.documents("users").count() == 1
+
+
 def test_row_documents_get_new_unique_ids(spark, scratch):
     index = SearchIndex(spark, os.path.join(scratch, "rows"))
     rows = spark.createDataFrame([("a",), ("a",), ("b",)], "name string")
