@@ -53,10 +53,8 @@ def people_envelopes(people: DataFrame, max_records: int = 1000) -> DataFrame:
     rec = F.struct(*[F.col(c).cast("double").alias(c) if c in ("lng", "lat") else F.col(c) for c in cols])
     docs = (numbered.withColumn("shard", (F.col("pos") / max_records).cast("bigint"))
             .groupBy("shard").agg(F.array_sort(F.collect_list(F.struct(F.col("pos"), rec.alias("r")))).alias("rs")))
-    return docs.select(
-        F.format_string("records-%07d.json", F.col("shard")).alias("path"),
-        F.to_json(F.struct(F.transform("rs", lambda x: x["r"]).alias("records")), {"ignoreNullFields": "false"}).alias("content"),
-    )
+    records = F.transform("rs", lambda x: x["r"]).alias("records")
+    return docs.select(F.to_json(F.struct(records), {"ignoreNullFields": "false"}).alias("content"))
 
 
 ENVELOPE_RECORD = T.StructType([
@@ -70,7 +68,7 @@ ENVELOPE_RECORD = T.StructType([
 def json_envelope_write(spark: SparkSession, data_dir: str, max_records: int = 1000) -> DataFrame:
     """Write people as envelope documents and read all records back."""
     root = os.path.join(run_root(spark, "envelope"), "people")
-    sinks.materialize(sinks.write_files(people_envelopes(load(spark, data_dir, "people"), max_records), root))
+    sinks.write_documents(people_envelopes(load(spark, data_dir, "people"), max_records), root)
     doc = T.StructType([T.StructField("records", T.ArrayType(ENVELOPE_RECORD))])
     back = spark.read.schema(doc).option("multiLine", "true").option("mode", "FAILFAST").json(root)
     return back.select(F.explode("records").alias("r")).select("r.*")

@@ -53,17 +53,15 @@ def people_json_envelope(spark: SparkSession, data_dir: str, n: int = 1000, seed
     people = _people(spark, data_dir, n, seed, 1)
     rec = F.struct("name", "age", "street", "city", "state", "zip",
                    F.col("lng").cast("double").alias("lng"), F.col("lat").cast("double").alias("lat"))
-    doc = (people.groupBy(F.lit("people.json").alias("path"))
-           .agg(F.array_sort(F.collect_list(F.struct("id", rec.alias("r")))).alias("rs"))
-           .select("path", F.to_json(F.struct(F.transform("rs", lambda x: x["r"]).alias("records"))).alias("content")))
-    root = run_root(spark, "genjson")
-    file_sinks.materialize(file_sinks.write_files(doc, root))
+    doc = (people.agg(F.array_sort(F.collect_list(F.struct("id", rec.alias("r")))).alias("rs"))
+           .select(F.to_json(F.struct(F.transform("rs", lambda x: x["r"]).alias("records"))).alias("content")))
+    root = file_sinks.write_documents(doc, run_root(spark, "genjson"))
     schema = T.StructType([T.StructField("records", T.ArrayType(T.StructType([
         T.StructField("name", T.StringType()), T.StructField("age", T.LongType()),
         T.StructField("street", T.StringType()), T.StructField("city", T.StringType()),
         T.StructField("state", T.StringType()), T.StructField("zip", T.StringType()),
         T.StructField("lng", T.DoubleType()), T.StructField("lat", T.DoubleType())])))])
-    back = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(os.path.join(root, "people.json"))
+    back = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(root)
     return back.select(F.posexplode("records").alias("position", "r")).select(F.col("position").cast("int"), "r.*")
 
 

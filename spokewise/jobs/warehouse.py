@@ -75,9 +75,14 @@ def check_non_empty(spark: SparkSession, data_dir: str, day=DAY) -> DataFrame:
 
 
 def check_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows of each March day and of an empty day, with pass flags."""
+    """Check that the fact has rows of each March day and of an empty day.
+
+    A day that fails ends its run here: only passing days are signalled as
+    ready, and later steps follow those signals.
+    """
     fact = ops.daily_fact(_trips(spark, data_dir))
-    return checks.partition_counts(spark, fact, day_range(*SPAN) + [EMPTY_DAY])
+    report = checks.partition_counts(spark, fact, day_range(*SPAN) + [EMPTY_DAY])
+    return daily.signal_passing(fresh_warehouse(spark, "partition_check"), report)
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +139,11 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_ready_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each March day and an empty day; append signals for passing days."""
     wh = fresh_warehouse(spark, "publish")
-    daily.ensure_tables(wh)
     trips = _trips(spark, data_dir)
     fact = ops.daily_fact(trips.where(in_days("start_date", SPAN[0], EMPTY_DAY)))
     dim_rows = ops.station_dim(load(spark, data_dir, "stations"), load(spark, data_dir, "regions")).count()
     per_day = checks.partition_counts(spark, fact, day_range(*SPAN) + [EMPTY_DAY])
-    passing = per_day.where(F.col("passed") & F.lit(dim_rows > 0)).select("day", F.col("observed").alias("rows"))
-    daily.signal(wh, daily.LOAD_PIPELINE, passing)
+    daily.signal_passing(wh, per_day.withColumn("passed", F.col("passed") & F.lit(dim_rows > 0)))
     return daily.signals(wh).select("pipeline", "day", "rows")
 
 

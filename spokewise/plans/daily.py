@@ -66,6 +66,16 @@ def signals(wh: Warehouse, pipeline: str | None = None) -> DataFrame:
     return s if pipeline is None else s.where(F.col("pipeline") == pipeline)
 
 
+def signal_passing(wh: Warehouse, report: DataFrame, pipeline: str = LOAD_PIPELINE) -> DataFrame:
+    """Signal the days of a check report (``day``, ``observed``, ``passed``)
+    that passed; a day that failed gets no signal, so nothing follows its
+    run.  Returns the report, one row per checked day."""
+    ensure_tables(wh)
+    days = wh.spark.createDataFrame(report.collect(), report.schema)
+    signal(wh, pipeline, days.where("passed").select("day", F.col("observed").alias("rows")))
+    return days
+
+
 def load_days(
     wh: Warehouse,
     trips: DataFrame,

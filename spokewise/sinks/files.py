@@ -1,5 +1,5 @@
 """File sinks: CSV, JSON records and envelopes, copy-format text, snapshots
-and one-file-per-row output.
+and one-document-per-file output.
 
 CSV is written in the dialect :mod:`spokewise.sources.files` reads back:
 null as an empty unquoted field, the empty string as ``""``, no trimming,
@@ -10,9 +10,6 @@ refuse an existing target folder unless a mode is passed; only
 
 from __future__ import annotations
 
-import os
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +54,12 @@ def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") ->
     return path
 
 
-def write_json_array(df: DataFrame, root: str, max_records: int = 100_000, order=None) -> DataFrame:
+def write_json_array(df: DataFrame, root: str, max_records: int = 100_000, order=None) -> str:
     """Write rows as JSON array documents ``[{...}, ...]`` of at most
     ``max_records`` objects each (null fields kept), one file per shard.
 
     Rows are numbered with a distributed ranking (in ``order`` when given)
     and cut into shards of ``max_records``; each shard is one bounded group.
-    Returns one row per file written, computed when consumed.
     """
     from spokewise.operators.ordering import with_position
 
@@ -71,12 +67,8 @@ def write_json_array(df: DataFrame, root: str, max_records: int = 100_000, order
     numbered = with_position(df, list(order or []), "__pos")
     shards = (numbered.withColumn("__shard", (F.col("__pos") / max_records).cast("bigint"))
               .groupBy("__shard").agg(F.array_sort(F.collect_list(F.struct("__pos", F.struct(*cols).alias("r")))).alias("rs")))
-    docs = shards.select(
-        F.format_string("part-%07d.json", F.col("__shard")).alias("path"),
-        F.to_json(F.transform("rs", lambda x: x["r"]), {"ignoreNullFields": "false",
-                                                         "timestampFormat": TIMESTAMP_FORMAT}).alias("content"),
-    )
-    return write_files(docs, root)
+    array = F.to_json(F.transform("rs", lambda x: x["r"]), {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT})
+    return write_documents(shards.select(array.alias("content")), root)
 
 
 def copy_text_lines(df: DataFrame, delimiter: str = ",") -> DataFrame:
@@ -102,39 +94,8 @@ def snapshot(df: DataFrame, root: str, day_key: str) -> str:
     return path
 
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-
-    if "://" in root:
-        filesystem, base = pafs.FileSystem.from_uri(root)
-        return filesystem, base
-    return pafs.LocalFileSystem(), root
-
-
-def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """Write each row's text as its own file at ``root/<path>``.
-
-    The files are written by the executors (Arrow batches through
-    ``mapInPandas``), so no content passes through the driver.  Returns one
-    row per file written (``path``, ``bytes``); the output is computed when
-    the returned DataFrame is consumed.
-    """
-    def write(batches):
-        filesystem, base = _filesystem(root)
-        for pdf in batches:
-            sizes = []
-            for rel, text in zip(pdf[path_col], pdf[content_col]):
-                target = os.path.join(base, rel)
-                filesystem.create_dir(os.path.dirname(target), recursive=True)
-                data = (text or "").encode("utf-8")
-                with filesystem.open_output_stream(target) as out:
-                    out.write(data)
-                sizes.append(len(data))
-            yield pd.DataFrame({"path": pdf[path_col], "bytes": pd.Series(sizes, dtype="int64")})
-
-    return df.select(path_col, content_col).mapInPandas(write, "path string, bytes bigint")
-
-
-def materialize(df: DataFrame) -> int:
-    """Run a side-effecting plan to completion; return its row count."""
-    return df.count()
+def write_documents(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write each row of a one-column text DataFrame as a file of its own,
+    ended by a line break, to any storage that Spark can reach."""
+    df.write.mode(mode).option("maxRecordsPerFile", 1).option("lineSep", "\n").text(path)
+    return path

@@ -1,8 +1,9 @@
-"""Small frames of trips for tests."""
+"""Small frames of trips and small files for tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from spokewise import schemas
 
@@ -26,3 +27,11 @@ def trips_frame(spark, rows):
                       end_date=start_ts + dt.timedelta(seconds=duration or 0) if start_ts else None)
         full.append(tuple(values[c] for c in schemas.TRIPS_COLUMNS))
     return spark.createDataFrame(full, schemas.TRIPS_SCHEMA)
+
+
+def write_texts(root: str, texts) -> None:
+    """Write (path, text) pairs as files under ``root``, byte for byte."""
+    for name, text in texts:
+        target = Path(root, name)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(text.encode())

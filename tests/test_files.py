@@ -97,11 +97,12 @@ def test_copy_text_lines_round_trip(spark):
         assert [_unescape(f) for f in fields] == [str(row.id), row.s, row.zip]
 
 
-def test_write_files_one_file_per_row(spark, scratch):
-    docs = spark.createDataFrame([("a/x.json", '{"records": []}'), ("b/y.json", "not json")], "path string, content string")
-    sinks.materialize(sinks.write_files(docs, scratch))
-    assert open(os.path.join(scratch, "a", "x.json")).read() == '{"records": []}'
-    assert open(os.path.join(scratch, "b", "y.json")).read() == "not json"
+def test_write_documents_one_file_per_row(spark, scratch):
+    texts = ['{"records": []}', "not json", "two\nlines", "", "\n"]
+    docs = spark.createDataFrame([(t,) for t in texts], "content string").coalesce(1)
+    root = sinks.write_documents(docs, os.path.join(scratch, "docs"))
+    written = [open(os.path.join(root, f), newline="").read() for f in os.listdir(root) if f.endswith(".txt")]
+    assert sorted(written) == sorted(t + "\n" for t in texts)
 
 
 def test_strict_load_keeps_target_on_failure(spark, wh, scratch):
@@ -128,9 +129,9 @@ def test_strict_load_keeps_target_on_failure(spark, wh, scratch):
 
 def test_json_array_documents_round_trip(spark, scratch):
     df = spark.createDataFrame(AWKWARD, SCHEMA)
-    written = sinks.write_json_array(df, scratch, max_records=3, order=[F.col("id")]).collect()
-    assert sorted(r.path for r in written) == ["part-0000000.json", "part-0000001.json", "part-0000002.json"]
-    first = json.loads(open(os.path.join(scratch, "part-0000000.json")).read())
-    assert [r["id"] for r in first] == [1, 2, 3] and first[0]["s"] is None and "s" in first[0]
-    back = spark.read.schema(SCHEMA).option("multiLine", "true").json(scratch)
+    root = sinks.write_json_array(df, os.path.join(scratch, "arrays"), max_records=3, order=[F.col("id")])
+    arrays = sorted((json.loads(open(os.path.join(root, f)).read()) for f in os.listdir(root) if f.endswith(".txt")), key=lambda x: x[0]["id"])
+    assert [[r["id"] for r in rows] for rows in arrays] == [[1, 2, 3], [4, 5, 6], [7]]
+    assert arrays[0][0]["s"] is None and "s" in arrays[0][0]
+    back = spark.read.schema(SCHEMA).option("multiLine", "true").json(root)
     assert sorted(back.collect()) == sorted(df.collect())

@@ -174,3 +174,11 @@ def test_late_rows_reload_only_their_days(spark, wh):
     assert mart == {DAY: 5, DAY + dt.timedelta(days=1): 2}
     after = daily.signals(wh, daily.LOAD_PIPELINE).where(F.col("day") == DAY).collect()
     assert [r.signalled_at for r in after] == [before[DAY]]
+
+
+def test_a_day_that_fails_its_check_is_not_signalled(spark, wh):
+    fact = spark.createDataFrame([(dt.date(2024, 3, 1), "s1")], "trip_date date, start_station_id string")
+    days = [dt.date(2024, 3, 1), dt.date(2024, 3, 2)]
+    report = daily.signal_passing(wh, checks.partition_counts(spark, fact, days))
+    assert {(r.day, r.observed, r.passed) for r in report.collect()} == {(days[0], 1, True), (days[1], 0, False)}
+    assert [(r.day, r.rows) for r in daily.signals(wh).collect()] == [(days[0], 1)]
