@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions import records as rec
-from spokewise.session import load
+from spokewise.session import load, run_root
 
 
 def payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,10 @@ def json_element(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def records_json_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _rejected = rec.normalize_records(load(spark, data_dir, "record_files"))
+    """Flatten the records of all files; files that are not valid JSON or hold
+    no records array are listed with the reason in a fresh folder."""
+    rows, rejected = rec.normalize_records(load(spark, data_dir, "record_files"))
+    rejected.write.parquet(run_root(spark, "rejected-records"))
     return rows
 
 

@@ -17,9 +17,12 @@ FIELDS = ["name", "street", "city", "zip"]
 
 
 def build_bulk_index(spark: SparkSession, data_dir: str) -> SearchIndex:
-    """A fresh index holding the accepted documents of ``index_actions``."""
-    index = SearchIndex(spark, os.path.join(run_root(spark, "search"), "index"))
-    docs, _rejected = indexing.bulk_documents(load(spark, data_dir, "index_actions"))
+    """A fresh index holding the accepted documents of ``index_actions``; the
+    rejected actions and their reasons are listed in ``rejected`` beside it."""
+    root = run_root(spark, "search")
+    index = SearchIndex(spark, os.path.join(root, "index"))
+    docs, rejected = indexing.bulk_documents(load(spark, data_dir, "index_actions"))
+    rejected.write.parquet(os.path.join(root, "rejected"))
     index.add(docs)
     return index
 
