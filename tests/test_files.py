@@ -135,3 +135,16 @@ def test_json_array_documents_round_trip(spark, scratch):
     assert arrays[0][0]["s"] is None and "s" in arrays[0][0]
     back = spark.read.schema(SCHEMA).option("multiLine", "true").json(root)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_load_under_a_schema_file(spark, scratch):
+    from spokewise.schemas import read_field_list
+
+    listed = '[{"name": "station_id", "type": "STRING", "mode": "REQUIRED"}, {"name": "capacity", "type": "INTEGER"}]'
+    fields = read_field_list(listed)
+    assert fields == read_field_list('{"fields": ' + listed + "}")
+    assert [f["mode"] for f in fields] == ["REQUIRED", "NULLABLE"]
+    path = os.path.join(scratch, "stations.csv")
+    with open(path, "w") as fh:
+        fh.write("007,19\n8,\n")
+    assert sorted(sources.read_csv_declared(spark, path, fields).collect()) == [("007", 19), ("8", None)]
