@@ -171,8 +171,10 @@ def candidate_links(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
         nodes = stored(nodes, "join-nodes")
         sizes = (nodes.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
                  .where("n > 1"))
-        # Different paths often hold the same texts: one of them is enough.
-        sizes = sizes.groupBy("n", "members").agg(F.min("path").alias("path")).drop("members")
+        # Different paths often hold the same texts: one of them is enough to compare.  Nodes that are split again all
+        # stay, as a split can lose every text of a node.
+        again = F.when(F.col("n") > node_texts, F.col("path")) if depth < max_depth else F.lit(None)
+        sizes = sizes.groupBy("n", "members", again.alias("again")).agg(F.min("path").alias("path")).drop("members", "again")
         sized = stored(nodes.join(sizes, "path"), "join-sized")
         small = sized if depth == max_depth else sized.where(F.col("n") <= node_texts)
         compared = small if compared is None else compared.unionByName(small)

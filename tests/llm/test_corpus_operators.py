@@ -57,6 +57,14 @@ def test_near_copies_have_the_links_of_brute_force(spark, node_texts):
     assert len({r.class_id for r in got.values()}) >= 5
 
 
+def test_large_groups_with_equal_sketches_stay_together(spark):
+    rng = random.Random(13)
+    phrases = [" ".join(words(rng, 7)) for _ in range(12)]
+    rows = [(100 * i + n, " ".join([phrase] * (n + 2))) for i, phrase in enumerate(phrases) for n in range(20)]
+    got = near_copies.near_copy_classes(docs_of(spark, rows), node_texts=8).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, i - i % 100, 19) for i, _ in rows}
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = near_copies.near_copy_classes(docs_of(spark, ODD)).collect()
     assert len(rows) == len(ODD)
