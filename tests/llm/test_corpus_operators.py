@@ -131,6 +131,18 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert benchmark_leaks.benchmark_leaks(docs_of(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(14)
+    items = [words(rng, n) for n in (70, 125, 170, 400, 1500)]
+    rows = [(i, " ".join(words(rng, 600))) for i in range(40)]
+    for i, item in enumerate(items):
+        rows[2 * i] = (2 * i, " ".join([*words(rng, 137), *item, *words(rng, 90)]))
+        rows[2 * i + 1] = (2 * i + 1, " ".join([*words(rng, 55), *(w if k % 9 else words(rng, 1)[0] for k, w in enumerate(item))]))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = benchmark_leaks.benchmark_leaks(docs_of(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 2) for i in range(10)}
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = np.random.default_rng(6)
     for _ in range(50):
