@@ -5,6 +5,7 @@ for each domain.  Each document then gets a rate, how often it is to be drawn
 on average, so that the expected tokens of each domain match the targets.
 The rates are non-negative and as near to one as that allows; projected
 gradient steps find them, and each step is one sum over all documents.
+Documents that most likely belong to an unwanted domain are never drawn.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ SIGNIFICANCE = 5.0
 # Weight of keeping rates near one against meeting the targets.
 EVENNESS = 0.003
 TOLERANCE = 0.002
+# A domain whose share would have to grow by more than this factor is approached in smaller steps.
+LARGEST_GROWTH = 100
 MAX_STEPS = 80
 
 
@@ -125,12 +128,15 @@ def with_domains(docs: DataFrame, model: DomainModel, carry: list[str]) -> DataF
     return rows.mapInArrow(classify, f"{fields}, n_tokens bigint, belief array<double>")
 
 
-def _rates(belief: np.ndarray, errors: list[np.ndarray], step: float) -> tuple[np.ndarray, np.ndarray]:
+def _rates(belief: np.ndarray, errors: list[np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rates after one accelerated step for each of ``errors`` (expected less
-    wanted share of tokens, by domain), and the point the next step starts from."""
-    rate = ahead = np.ones(len(belief))
+    wanted share of tokens, by domain, relative to the domain's own share), and
+    the point the next step starts from.  Both are 0 where the likeliest domain
+    is not wanted."""
+    drawn = (wanted > 0)[belief.argmax(axis=1)]
+    rate = ahead = drawn.astype(float)
     for t, error in enumerate(errors):
-        new = np.maximum(0, ahead - step * (belief @ error + EVENNESS * (ahead - 1)))
+        new = np.maximum(0, ahead - (belief @ error + EVENNESS * (ahead - 1))) * drawn
         ahead = new + t / (t + 3) * (new - rate)
         rate = new
     return rate, ahead
@@ -142,7 +148,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     ``n_tokens``, ``domain`` (the likeliest) and ``rate``, one row per row.
 
     ``targets`` has each domain's wanted share of tokens; a domain without an
-    entry is wanted at 0.  The mix has as many expected tokens as ``docs``
+    entry is wanted at 0, and documents that most likely belong to it get the
+    rate 0.  The mix has as many expected tokens as ``docs``
     times the sum of the targets.  Targets that no rates can meet, such as
     for a domain that no document belongs to, are approached.
 
@@ -167,12 +174,18 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         sums = np.zeros(len(wanted))
         for batch in batches:
             belief = read(batch)
-            sums += (_rates(belief, errors, 1.0)[1] * batch.column("n_tokens").to_numpy()) @ belief
+            sums += (_rates(belief, errors, wanted)[1] * batch.column("n_tokens").to_numpy()) @ belief
         yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)], ["k", "tokens"])
 
+    scale = None
     for _ in range(MAX_STEPS):
         sums = dict(rows.select("n_tokens", "belief").mapInArrow(expected, "k int, tokens double").groupBy("k").agg(F.sum("tokens")).collect())
-        errors = [*errors, np.array([sums.get(k, 0.0) for k in range(len(wanted))]) / total - wanted]
+        shares = np.array([sums.get(k, 0.0) for k in range(len(wanted))]) / total
+        if scale is None:
+            # Relative to its own share a rare domain counts as much as a common one.  What is left of an unwanted domain is
+            # only doubt about other documents, and counts as it is.
+            scale = np.where(wanted > 0, np.maximum(shares, wanted / LARGEST_GROWTH), 1.0)
+        errors = [*errors, (shares - wanted) / scale]
         still = len(errors) > 3 and max(np.abs(a - errors[-1]).max() for a in errors[-4:-1]) < TOLERANCE / 2
         if np.abs(errors[-1]).max() < TOLERANCE or still:
             break
@@ -181,7 +194,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         for batch in batches:
             belief = read(batch)
             likeliest = pa.array(model.domains).take(pa.array(belief.argmax(axis=1)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*carry, "n_tokens")), likeliest, pa.array(_rates(belief, errors, 1.0)[0])],
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*carry, "n_tokens")), likeliest, pa.array(_rates(belief, errors, wanted)[0])],
                                              [*carry, "n_tokens", "domain", "rate"])
 
     fields = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in carry)

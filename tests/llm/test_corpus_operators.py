@@ -166,6 +166,18 @@ def test_mixing_meets_the_targets(spark):
     assert sum(r.rate * r.n_tokens for r in got) == pytest.approx(sum(r.n_tokens for r in got), rel=0.05)
 
 
+def test_mixing_never_draws_a_rare_unwanted_domain(spark):
+    rng = random.Random(15)
+    kinds = ["bad" if i % 250 == 0 else "rare" if i % 50 == 1 else "good" for i in range(2000)]
+    rows = [(i, " ".join([*words(rng, 30), *([kind] * 2)])) for i, kind in enumerate(kinds)]
+    labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id bigint, domain string")
+    got = mixing.mixing_rates(docs_of(spark, rows), labels, {"good": 0.99, "rare": 0.01}).collect()
+    assert {r.rate for r in got if kinds[r.doc_id] == "bad"} == {0.0}
+    assert min(r.rate for r in got if kinds[r.doc_id] != "bad") > 0
+    total = sum(r.n_tokens for r in got)
+    assert sum(r.rate * r.n_tokens for r in got if kinds[r.doc_id] == "rare") / total == pytest.approx(0.01, rel=0.1)
+
+
 def test_mixing_without_labels_or_documents(spark):
     labels = spark.createDataFrame([], "doc_id bigint, domain string")
     assert {(r.domain, r.rate) for r in mixing.mixing_rates(docs_of(spark, ODD), labels, {"good": 1.0}).collect()} == {(None, 1.0)}
