@@ -67,11 +67,14 @@ _LOWER[65:91] += 32
 @dataclass
 class LanguageModel:
     """``scores[trigram, language]`` holds log-probabilities (the last row is
-    zero), ``candidates[script, language]`` whether a language uses a script."""
+    zero), ``candidates[script, language]`` whether a language uses a script.
+    Scores are relative to the trigram's likeliest language, and ``best`` is
+    how much likelier than by chance the trigram is there."""
 
     languages: list[str]
     scores: np.ndarray
     candidates: np.ndarray
+    best: np.ndarray
 
 
 @dataclass
@@ -140,22 +143,26 @@ def learn_languages(labelled: DataFrame, key: Column | None = None, max_texts: i
         words[row.lang] = words.get(row.lang, 0) + np.frombuffer(row.words, np.int64)
     languages = sorted(grams)
     if not languages:
-        return LanguageModel([], np.zeros((_TRIGRAMS + 1, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool))
+        return LanguageModel([], np.zeros((_TRIGRAMS + 1, 0), np.float32), np.zeros((len(SCRIPTS), 0), bool), np.zeros(_TRIGRAMS + 1, np.float32))
     counts = np.stack([grams[x] for x in languages], axis=1).astype(np.float64)[:_TRIGRAMS] + 0.5
     scores = np.log(counts / counts.sum(axis=0))
+    best = np.append(scores.max(axis=1) + np.log(_TRIGRAMS), 0).astype(np.float32)
     scores = np.vstack([scores - scores.max(axis=1, keepdims=True), np.zeros(len(languages))]).astype(np.float32)
     used = np.stack([words[x] for x in languages], axis=1).astype(np.float64)
-    return LanguageModel(languages, scores, used >= SCRIPT_SHARE * np.maximum(1, used.sum(axis=0)))
+    return LanguageModel(languages, scores, used >= SCRIPT_SHARE * np.maximum(1, used.sum(axis=0)), best)
 
 
-def _word_scores(model: LanguageModel, seen: _Scanned) -> np.ndarray:
-    """Scores of each word, languages in rows; languages that do not use the word's script are out of reach."""
+def _word_scores(model: LanguageModel, seen: _Scanned) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of each word, languages in rows, and how much likelier than by
+    chance the word is in its likeliest language.  Languages that do not use
+    the word's script are out of reach."""
     out = np.empty((len(model.languages), len(seen.start)), np.float32)
     can = model.candidates | ~model.candidates.any(axis=1, keepdims=True)
     for i in range(len(out)):
         out[i] = np.add.reduceat(model.scores[:, i][seen.trigram], seen.start)
         out[i] -= np.where(can[seen.script, i], 0, 100)
-    return out - out.max(axis=0)
+    top = out.max(axis=0)
+    return out - top, top + np.add.reduceat(model.best[seen.trigram], seen.start)
 
 
 def decode(scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, penalty: float) -> list[np.ndarray]:
@@ -218,11 +225,13 @@ def _identify(model: LanguageModel, penalty: float):
             n = len(texts)
             langs, shares, spans = [UNKNOWN] * n, np.zeros(n), [[] for _ in range(n)]
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            known = lettered.copy()
             seen = _scan(texts, scripts)
             with_words = np.flatnonzero(np.diff(seen.first))
             if len(with_words) and model.languages:
-                scores = _word_scores(model, seen)
+                scores, likelier = _word_scores(model, seen)
                 first = seen.first[with_words]
+                known[with_words] &= np.add.reduceat(likelier, first, dtype=np.float64) >= -penalty
                 label, sure = _single(scores, first, penalty)
                 totals = np.add.reduceat(scores, first, axis=1, dtype=np.float64)
                 belief = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
@@ -247,22 +256,27 @@ def _identify(model: LanguageModel, penalty: float):
                     spans[i] = [{"lang": model.languages[x], "start": int(points[seen.start[a]] - zero), "end": int(points[seen.end[b - 1]] - zero)}
                                 for x, a, b in zip(labels, cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(langs, pa.string()), pa.array(shares), pa.array(spans, pa.list_(span))],
-                [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "spans"])
+                [*(batch.column(c) for c in batch.schema.names if c != "text"), pa.array(langs, pa.string()), pa.array(shares), pa.array(spans, pa.list_(span)), pa.array(known)],
+                [*(c for c in batch.schema.names if c != "text"), "lang_pred", "score", "spans", "known"])
 
     return identify
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred``,
-    ``score`` and ``spans`` (language, first and last code point, end exclusive).
+    ``score``, ``spans`` (language, first and last code point, end exclusive)
+    and ``known``.
 
     ``lang_pred`` is the language of most letters.  ``score`` is the model's
     belief in it if the text is in one language, else its share of the words'
     bytes.  A text that is null or has no letter is ``und`` with score 0 and
     no spans, as is every text if the model has learned no language.  Ties go
     to the language first in order.  Repeated rows get equal results.
+
+    ``known`` is false for a text without letters and for one whose letters
+    are likelier by chance than in any learned language, by more than
+    ``penalty``.  If no language was learned, every text with a letter passes.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(_identify(model, penalty), f"doc_id {kind}, lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>")
+    return rows.mapInArrow(_identify(model, penalty), f"doc_id {kind}, lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>, known boolean")

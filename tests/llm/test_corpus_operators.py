@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spokewise.llm import (benchmark_leaks, fingerprints, languages, licenses, mixing, near_copies, private_data,
                            recurring_lines, token_counts, url_filter)
 
@@ -108,6 +109,18 @@ def test_language_spans_and_odd_rows(spark):
     assert {r.lang_pred for r in languages.identify_languages(labelled, nothing).collect()} == {"und"}
 
 
+def test_documents_in_no_language_are_dropped(spark):
+    # Made-up texts; the last but one is noise, as from a broken file.
+    noise = "".join(random.Random(16).choices("bcdfghjkqvwxzBCDFGHJKQVWXZ0123456789", k=400))
+    rows = [(1, "the house and the tree stand here " * 200, "en"), (2, "дом и дерево стоят тут " * 200, "ru"), (3, "the tree and the house", None),
+            (4, "Xyz", None), (5, noise, None), (6, "?! 12", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 4}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 2, 3, 4, 5}
+
+
 def test_viterbi_matches_all_labellings():
     rng = np.random.default_rng(4)
     for _ in range(20):
