@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import benchmark_leaks, fingerprints, languages, mixing, near_copies, private_data, recurring_lines, url_filter
+from spokewise.llm import benchmark_leaks, fingerprints, languages, mixing, near_copies, private_data, recurring_lines, repeated_passages, url_filter
 from spokewise.session import load
 
 # Wanted shares of a training mix's tokens by the labels' domains.
@@ -68,3 +68,9 @@ def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(private_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(private_data.joined_spans(by_form), 256).alias("base_sha256"),
                         private_data.joined_spans(F.col("spans")).alias("spans"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    kept = repeated_passages.drop_repeated_passages(load(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
