@@ -102,7 +102,7 @@ def _children(nodes: np.ndarray, position: np.ndarray, values: np.ndarray) -> np
 
 
 def _split_batches(n_runs: int, similarity: float):
-    """Rows (key, sketch[, path]) to one row (key, path) per child node."""
+    """Rows (key, sketch[, paths]) to one row (key, path) per child node of all nodes named."""
     roots = mix(np.arange(1000, 1000 + n_runs, dtype=np.uint64))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +110,11 @@ def _split_batches(n_runs: int, similarity: float):
             if not batch.num_rows:
                 continue
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
-            if "path" in batch.schema.names:
-                nodes = batch.column("path").to_numpy().view(np.uint64)
-                row, position = np.nonzero(_sampled(nodes, similarity))
-                nodes = nodes[row]
+            if "paths" in batch.schema.names:
+                paths = batch.column("paths")
+                nodes, held = paths.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sketch)), paths.value_lengths().to_numpy())
+                node, position = np.nonzero(_sampled(nodes, similarity))
+                row, nodes = held[node], nodes[node]
             else:
                 run, position = np.nonzero(_sampled(roots, similarity))
                 row = np.tile(np.arange(len(sketch)), len(run))
@@ -171,17 +172,16 @@ def candidate_links(texts: DataFrame, similarity: float = SIMILARITY, recall: fl
         nodes = stored(nodes, "join-nodes")
         sizes = (nodes.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("members"))
                  .where("n > 1"))
-        # Different paths often hold the same texts: one of them is enough to compare.  Nodes that are split again all
-        # stay, as a split can lose every text of a node.
-        again = F.when(F.col("n") > node_texts, F.col("path")) if depth < max_depth else F.lit(None)
-        sizes = sizes.groupBy("n", "members", again.alias("again")).agg(F.min("path").alias("path")).drop("members", "again")
+        # Different paths often hold the same texts: one of them is enough to compare, and to carry the texts that are
+        # split again along every path.
+        sizes = sizes.groupBy("n", "members").agg(F.min("path").alias("path"), F.sort_array(F.collect_list("path")).alias("paths")).drop("members")
         sized = stored(nodes.join(sizes, "path"), "join-sized")
         small = sized if depth == max_depth else sized.where(F.col("n") <= node_texts)
         compared = small if compared is None else compared.unionByName(small)
         large = sized.where(F.col("n") > node_texts)
         if depth == max_depth or not large.limit(1).count():
             break
-        nodes = large.select("key", "path").join(texts, "key").mapInArrow(split, "key binary, path bigint")
+        nodes = large.select("key", "paths").join(texts, "key").mapInArrow(split, "key binary, path bigint")
     tiles = in_tiles(compared, "path", "key", node_texts).select("key", "tile").join(texts, "key")
     return grouped(tiles, "tile").mapInArrow(_alike_batches(similarity - SKETCH_SLACK), "src binary, dst binary")
 
