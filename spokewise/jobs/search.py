@@ -37,8 +37,7 @@ def _first_value(docs: DataFrame, *cols: str):
 
 def index_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     index = build_bulk_index(spark, data_dir)
-    docs = index.spark.read.parquet(os.path.join(index.root, "documents"))
-    return docs.select("_index", "_id", "source_id", *FIELDS)
+    return index.all_documents().select("_index", "_id", "source_id", *FIELDS)
 
 
 def index_bulk_rejected(spark: SparkSession, data_dir: str) -> DataFrame:

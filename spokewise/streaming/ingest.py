@@ -63,7 +63,7 @@ def index_actions(index: SearchIndex, wh: Warehouse, actions_stream: DataFrame,
         _replace_batch(wh, rejected.withColumn("batch_id", F.lit(batch_id)), "rejected_actions", batch_id)
 
     run_available(actions_stream, checkpoint, index_batch, "append")
-    return index.spark.read.parquet(index.root + "/documents")
+    return index.all_documents()
 
 
 def parse_responses(wh: Warehouse, responses_stream: DataFrame, checkpoint: str,
