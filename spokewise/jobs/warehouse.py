@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from spokewise import schemas
 from spokewise.functions.dates import day_range, in_days
 from spokewise.jobs.common import DAY, EMPTY_DAY, SPAN, fresh_warehouse
-from spokewise.operators import checks, quality
+from spokewise.operators import checks, landing, quality
 from spokewise.operators import warehouse as ops
-from spokewise.plans import daily
+from spokewise.plans import daily, keyed, shards
 from spokewise.session import load, run_tag
 
 
@@ -107,6 +107,22 @@ def trips_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*schemas.TRIPS_COLUMNS)
 
 
+def keyed_trips_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the trips, then the good landing lines, into one table keyed by
+    trip_id; returns the daily fact that follows the merges."""
+    table = keyed.KeyedTrips(fresh_warehouse(spark, "keyed"), schemas.TRIPS_SCHEMA)
+    table.merge(quality.with_arrival(_trips(spark, data_dir)), "_arrival")
+    landed = landing.parse_records(load(spark, data_dir, "landing_lines")).where("good")
+    table.merge(landed.withColumn("_arrival", F.struct("path", "line_no")), "_arrival")
+    return table.daily_fact()
+
+
+def publish_checked_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the landed trip shards that miss no trip_id; returns what
+    became of each."""
+    return shards.publish_shards(fresh_warehouse(spark, "shards"), load(spark, data_dir, "landing_lines"))
+
+
 def trips_backfill_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerunnable load of every day of March into a fresh warehouse."""
     wh = fresh_warehouse(spark, "backfill")
