@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import analytics as ops
+from spokewise.operators import timelines
 from spokewise.operators import warehouse as wh_ops
 from spokewise.session import load
 
@@ -54,6 +55,21 @@ def route_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.route_duration_profile(load(spark, data_dir, "trips"))
 
 
+def station_dock_swing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's stock of bikes swings in a day."""
+    return timelines.dock_swing(load(spark, data_dir, "trips"), load(spark, data_dir, "stations"))
+
+
+def bike_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose bike was out on another ride at the same time."""
+    return timelines.double_bookings(load(spark, data_dir, "trips"))
+
+
+def fact_stations_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start stations that the station dimension lacks, and why."""
+    return wh_ops.unmatched_stations(*(load(spark, data_dir, t) for t in ("trips", "stations", "regions")))
+
+
 # SQL (DuckDB) stating what the jobs above return.  Days and hours are UTC.
 _UTC = "timezone('UTC', start_date)"
 
@@ -113,3 +129,33 @@ SELECT bike_number, count(*) AS trips,
        count(*) FILTER (WHERE prev_end IS NOT NULL AND start_station_id IS NOT NULL AND prev_end <> start_station_id) AS moves
 FROM o GROUP BY bike_number
 """.replace("{tie}", ", ".join(f"{c} NULLS FIRST" for c in ops.TIE_BREAK))
+
+STATION_DOCK_SWING_SQL = """
+WITH once AS (SELECT DISTINCT trip_id, start_date, start_station_id, end_date, end_station_id FROM trips),
+     changes AS (SELECT start_station_id AS station_id, start_date AS moment, -1 AS change FROM once
+                 UNION ALL SELECT end_station_id, end_date, 1 FROM once),
+     instants AS (SELECT station_id, moment, CAST(timezone('UTC', moment) AS DATE) AS trip_date, sum(change) AS change
+                  FROM changes WHERE station_id IS NOT NULL AND moment IS NOT NULL GROUP BY ALL),
+     balances AS (SELECT *, sum(change) OVER (PARTITION BY station_id, trip_date ORDER BY moment) AS balance FROM instants),
+     swings AS (SELECT station_id, trip_date, least(0, min(balance)) AS lowest, greatest(0, max(balance)) AS highest FROM balances GROUP BY ALL),
+     docks AS (SELECT station_id, max(capacity) AS capacity FROM stations GROUP BY station_id)
+SELECT station_id, trip_date, CAST(lowest AS BIGINT) AS lowest, CAST(highest AS BIGINT) AS highest, capacity,
+       highest - lowest > capacity AS moves_needed
+FROM swings LEFT JOIN docks USING (station_id)
+"""
+BIKE_DOUBLE_BOOKINGS_SQL = """
+WITH rides AS (SELECT DISTINCT trip_id, bike_number, start_date, end_date FROM trips WHERE bike_number IS NOT NULL AND end_date > start_date)
+SELECT a.trip_id, a.bike_number, a.start_date, a.end_date, count(*) AS clashes
+FROM rides a JOIN rides b ON a.bike_number = b.bike_number AND a.trip_id <> b.trip_id AND a.start_date < b.end_date AND b.start_date < a.end_date
+GROUP BY ALL
+"""
+FACT_STATIONS_UNMATCHED_SQL = """
+WITH known AS (SELECT s.station_id, count(s.region_id) AS n_regions, count(r.region_id) AS n_found
+               FROM stations s LEFT JOIN regions r ON s.region_id = r.region_id WHERE s.station_id IS NOT NULL GROUP BY s.station_id)
+SELECT start_station_id,
+       CASE WHEN start_station_id IS NULL THEN 'no station id' WHEN n_regions IS NULL THEN 'station missing'
+            WHEN n_regions = 0 THEN 'no region id' ELSE 'region missing' END AS reason,
+       count(*) AS total_trips, min(CAST(timezone('UTC', start_date) AS DATE)) AS first_day, max(CAST(timezone('UTC', start_date) AS DATE)) AS last_day
+FROM trips LEFT JOIN known ON start_station_id = station_id
+WHERE start_date IS NOT NULL AND coalesce(n_found, 0) = 0 GROUP BY ALL
+"""

@@ -110,3 +110,18 @@ def head_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     keys = [F.col(c).asc_nulls_first() for c in order]
     top = df.orderBy(*keys).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*keys)).cast("int").alias("rank"), *df.columns)
+
+
+def unmatched_stations(trips: DataFrame, stations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Start stations of trips that the station dimension lacks, with the
+    reason, their trips and the first and last UTC day of these."""
+    day = utc_day("start_date")
+    used = (trips.where("start_date is not null").groupBy("start_station_id")
+            .agg(F.count(F.lit(1)).alias("total_trips"), F.min(day).alias("first_day"), F.max(day).alias("last_day")))
+    known = stations.where("station_id is not null").groupBy("station_id").agg(F.count("region_id").alias("n_regions"))
+    found = station_dim(stations, regions).select("station_id").distinct()
+    reason = (F.when(F.col("start_station_id").isNull(), "no station id").when(F.col("n_regions").isNull(), "station missing")
+              .when(F.col("n_regions") == 0, "no region id").otherwise("region missing"))
+    return (used.join(found, F.col("start_station_id") == found["station_id"], "left_anti")
+            .join(known, F.col("start_station_id") == known["station_id"], "left")
+            .select("start_station_id", reason.alias("reason"), "total_trips", "first_day", "last_day"))
