@@ -174,8 +174,8 @@ def decode(scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, penalty:
     n_labels, steps = len(scores), int(lengths[0]) if len(lengths) else 0
     going = np.searchsorted(-lengths, -np.arange(steps), side="left")
     by_word = np.ascontiguousarray(scores.T)
-    came = [np.empty((k, n_labels), np.int8) for k in going]
-    best, stay = np.zeros((len(first), n_labels), np.float32), np.arange(n_labels, dtype=np.int8)
+    came = [np.empty((k, n_labels), np.int16) for k in going]
+    best, stay = np.zeros((len(first), n_labels), np.float32), np.arange(n_labels, dtype=np.int16)
     for t, k in enumerate(going.tolist()):
         now = best[:k]
         top = now.argmax(axis=1)
@@ -186,7 +186,7 @@ def decode(scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, penalty:
         now -= now.max(axis=1, keepdims=True)
     label = best.argmax(axis=1)
     out = [np.empty(n, np.int64) for n in lengths]
-    paths = np.zeros((steps, len(first)), np.int8)
+    paths = np.zeros((steps, len(first)), np.int16)
     for t in range(steps - 1, -1, -1):
         k = going[t]
         paths[t, :k] = label[:k]

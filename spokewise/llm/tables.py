@@ -22,8 +22,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def sampled(key: Column | str, share: float, salt: int = 0) -> Column:
-    """Whether a row is in the sample of about ``share`` of all values of ``key``."""
-    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1_000_000)) < F.lit(int(min(1.0, share) * 1_000_000))
+    """Whether a row is in the sample of about ``share`` of all values of
+    ``key``, however small the share."""
+    limit = min(2**63 - 1, int(min(1.0, share) * 2**64) - 2**63)
+    return F.xxhash64(key, F.lit(salt)) <= F.lit(limit)
 
 
 def in_tiles(df: DataFrame, group: str, member: str, size: int) -> DataFrame:
