@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import in_days, utc_day
+from spokewise.functions.dates import in_days
 from spokewise.operators import ml
 from spokewise.session import load
 
@@ -28,11 +28,12 @@ def subscriber_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
-    """Trips per station for the week after the last day with trips, from all
-    days before it."""
-    trips = load(spark, data_dir, "trips")
-    first, last = trips.agg(F.min(utc_day("start_date")), F.max(utc_day("start_date"))).first()
-    return ml.forecast_demand(ml.station_daily_trips(trips), first, last, horizon)
+    """Trips per station for the week after the last day with trips, from the
+    eight weeks before it."""
+    daily = ml.station_daily_trips(load(spark, data_dir, "trips"))
+    last = daily.agg(F.max("trip_date")).first()[0] or TEST[1]
+    first = daily.where(F.col("trip_date") > F.lit(last - dt.timedelta(weeks=8))).agg(F.min("trip_date")).first()[0] or last
+    return ml.forecast_demand(daily, first, last, horizon)
 
 
 def station_location_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:

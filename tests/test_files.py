@@ -6,6 +6,7 @@ import json
 import os
 import re
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,3 +149,11 @@ def test_csv_load_under_a_schema_file(spark, scratch):
     with open(path, "w") as fh:
         fh.write("007,19\n8,\n")
     assert sorted(sources.read_csv_declared(spark, path, fields).collect()) == [("007", 19), ("8", None)]
+
+
+def test_only_numbers_lose_their_text_type(spark, scratch):
+    # Made-up columns that type inference is easily misled by.
+    Path(scratch, "t.csv").write_text("flag,time,suffix,whole,decimal,big,none\ntrue,2024-03-01 08:00:00,1d,007,1,99999999999999999999,\nfalse,2024-03-02,2,-1,.5e1,1,\n")
+    got = sources.read_csv_inferred(spark, scratch + "/t.csv")
+    assert [t for _, t in got.dtypes] == ["string", "string", "string", "bigint", "double", "double", "string"]
+    assert [r.whole for r in got.collect()] == [7, -1]
