@@ -58,53 +58,69 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def learn_domains(docs: DataFrame, labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> DomainModel:
-    """Logistic regression on which words a text has.  ``labelled`` has
-    ``doc_id`` and ``domain``; rows with a null are passed over, and of more
-    than ``max_texts`` rows about that many are taken by hash."""
-    rows = labelled.where("doc_id is not null and domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
-    some = stored(rows.where(sampled("doc_id", max_texts / max(1, rows.count()), salt=4)).dropDuplicates(["doc_id"]), "labelled")
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(small_side(some), "doc_id").select("text", "domain")
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
-            doc, word, _ = _present(batch.column("text"))
-            ends = np.searchsorted(doc, np.arange(1, batch.num_rows))
-            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array([x.astype(np.int32).tobytes() for x in np.split(word, ends)], pa.binary())], ["domain", "words"])
-
-    sample = texts.mapInArrow(features, "domain string, words binary").collect()  # about max_texts rows
-    domains = sorted({r.domain for r in sample})
-    if not domains:
-        return DomainModel([], np.zeros(_FEATURES, np.int32), np.zeros((1, 0)), np.zeros(0))
-    label = np.array([domains.index(r.domain) for r in sample])
-    words = [np.frombuffer(r.words, np.int32) for r in sample]
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the model to all rows (``domain``, ``words``)."""
+    names, words = [], []
+    for batch in batches:
+        names += batch.column("domain").to_pylist()
+        words += [np.frombuffer(w, np.int32) for w in batch.column("words").to_pylist()]
+    if not names:
+        return
+    domains = sorted(set(names))
+    label = np.array([domains.index(name) for name in names])
     truth = np.eye(len(domains))[label]
     size = truth.sum(axis=0)
     have = np.zeros((_FEATURES, len(domains)))
     for w, k in zip(words, label, strict=True):
         have[w, k] += 1
-    rest = np.maximum(len(sample) - size, 1)
+    rest = np.maximum(len(names) - size, 1)
     inside, outside = have / np.maximum(size, 1), (have.sum(axis=1, keepdims=True) - have) / rest
-    both = (have.sum(axis=1, keepdims=True) + 1) / (len(sample) + 2)
+    both = (have.sum(axis=1, keepdims=True) + 1) / (len(names) + 2)
     error = np.sqrt(both * (1 - both) * (1 / np.maximum(size, 1) + 1 / rest))
     used = np.flatnonzero((np.abs(inside - outside) > SIGNIFICANCE * error).any(axis=1))
     column = np.zeros(_FEATURES, np.int32)
     column[used] = np.arange(1, len(used) + 1)
-    # Only the words used are joined into one array, which keeps the driver's memory low.
+    # Only the words used are joined into one array, which keeps memory low.
     words = [column[w[column[w] > 0]] for w in words]
     doc, word = np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words)
     weights, prior = np.zeros((len(used) + 1, len(domains))), np.log((size + 1) / (size.sum() + len(domains)))
     speed = np.zeros_like(weights)
-    step = 4 / (1 + np.bincount(doc, minlength=len(sample)).mean())
+    step = 4 / (1 + np.bincount(doc, minlength=len(names)).mean())
     for _ in range(300):
-        scores = np.stack([np.bincount(doc, weights=weights[word, k], minlength=len(sample)) for k in range(len(domains))], axis=1) + prior
-        miss = (_softmax(scores) - truth) / len(sample)
+        scores = np.stack([np.bincount(doc, weights=weights[word, k], minlength=len(names)) for k in range(len(domains))], axis=1) + prior
+        miss = (_softmax(scores) - truth) / len(names)
         slope = np.stack([np.bincount(word, weights=miss[doc, k], minlength=len(weights)) for k in range(len(domains))], axis=1) + 1e-5 * weights
         speed = 0.9 * speed - step * slope
         weights += speed
         prior -= miss.sum(axis=0)
     weights[0] = 0
-    return DomainModel(domains, column, weights, prior)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([domains], pa.list_(pa.string())), *(pa.array([x.tobytes()], pa.binary()) for x in (column, weights, prior))],
+        ["domains", "words", "weights", "prior"])
+
+
+def learn_domains(docs: DataFrame, labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> DomainModel:
+    """Logistic regression on which words a text has.  ``labelled`` has
+    ``doc_id`` and ``domain``; rows with a null are passed over, and of more
+    than ``max_texts`` rows about that many are taken by hash."""
+    rows = labelled.where("doc_id is not null and domain is not null").select("doc_id", F.col("domain").cast("string").alias("domain"))
+    some = stored(rows.where(sampled("doc_id", max_texts / max(1, rows.count()), salt=4)).dropDuplicates(["doc_id"]), "labelled")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(small_side(some), "doc_id").select("text", "domain")
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            doc, word, _ = _present(batch.column("text"))
+            ends = np.searchsorted(doc, np.arange(1, batch.num_rows))
+            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array([x.astype(np.int32).tobytes() for x in np.split(word, ends)], pa.binary())], ["domain", "words"])
+
+    # One task fits the model, from about max_texts rows, and only the result goes to Spark's driver.
+    fitted = texts.mapInArrow(features, "domain string, words binary").repartition(1).mapInArrow(
+        _fit_batches, "domains array<string>, words binary, weights binary, prior binary").collect()
+    if not fitted:
+        return DomainModel([], np.zeros(_FEATURES, np.int32), np.zeros((1, 0)), np.zeros(0))
+    found = fitted[0]
+    return DomainModel(list(found.domains), np.frombuffer(found.words, np.int32),
+                       np.frombuffer(found.weights).reshape(-1, len(found.domains)), np.frombuffer(found.prior))
 
 
 def with_domains(docs: DataFrame, model: DomainModel, carry: list[str]) -> DataFrame:
