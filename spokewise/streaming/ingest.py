@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokewise import schemas
 from spokewise.functions import records as rec
 from spokewise.operators import indexing, landing
+from spokewise.plans.landing import QUARANTINE_SCHEMA
 from spokewise.sinks.search_index import SearchIndex
 from spokewise.sinks.tables import Warehouse
 from spokewise.streaming.common import run_available
 
+_BATCH = [T.StructField("load_day", T.DateType()), T.StructField("batch_id", T.IntegerType())]
+
 
 def ingest_landing_files(wh: Warehouse, spark, landing_root: str, checkpoint: str, files_per_batch: int = 64):
     """Stream CSV shards under ``landing_root`` as they arrive (oldest
@@ -38,6 +42,8 @@ def ingest_landing_files(wh: Warehouse, spark, landing_root: str, checkpoint: st
         _replace_batch(wh, bad, "trips_quarantine_stream", batch_id)
 
     run_available(stream, checkpoint, ingest, "append")
+    for table, schema in (("landed_trips_stream", schemas.TRIPS_SCHEMA), ("trips_quarantine_stream", QUARANTINE_SCHEMA)):
+        wh.create_partitioned_table("raw", table, T.StructType([*(f for f in schema if f.name != "load_day"), *_BATCH]), "batch_id")
     good = wh.read("raw", "landed_trips_stream")
     bad = wh.read("raw", "trips_quarantine_stream")
     per_day = (good.groupBy("load_day").agg(F.count(F.lit(1)).alias("good_rows"))
