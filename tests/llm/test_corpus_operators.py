@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spokewise.llm import (benchmark_leaks, fingerprints, languages, licenses, mixing, near_copies, private_data,
+from spokewise.llm import (benchmark_leaks, fingerprints, languages, licenses, mixing, near_copies, private_data, queries,
                            recurring_lines, token_counts, url_filter)
 
 SCHEMA = "doc_id bigint, text string, key string, n int, path string, kind int"
@@ -229,6 +229,14 @@ def test_words_that_disclose_personal_data(spark):
     assert all("@" not in r[0] and "<email>" in r[0] for r in clean.collect())
 
 
+def test_personal_data_is_counted_by_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    texts = {1: "a@b.org c@d.org 10.0.0.1", 2: "4111 1111 1111 1111", 3: "call +1 202 555 0143 or +1 202 555 0144 from 10.0.0.2", 4: "none", 5: None}
+    docs_of(spark, list(texts.items())).write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = queries.private_data_in_documents(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1, 0, 0), (2, 0, 0, 1, 0), (3, 0, 1, 0, 2), (4, 0, 0, 0, 0), (5, 0, 0, 0, 0)]
+
+
 def test_fingerprints_follow_the_next_document(spark):
     rng = random.Random(10)
     texts = {i * 3: " ".join(words(rng, rng.randrange(90))) + "é" for i in range(40)} | {500: "", 501: None}
