@@ -111,8 +111,9 @@ def keyed_trips_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trips, then the good landing lines, into one table keyed by
     trip_id; returns the daily fact that follows the merges."""
     table = keyed.KeyedTrips(fresh_warehouse(spark, "keyed"), schemas.TRIPS_SCHEMA)
-    table.merge(quality.with_arrival(_trips(spark, data_dir)), "_arrival")
-    landed = landing.parse_records(load(spark, data_dir, "landing_lines")).where("good")
+    table.merge(quality.with_table_position(_trips(spark, data_dir)), "_arrival")
+    # The merge reads its rows more than once; the lines are parsed only once.
+    landed = landing.parse_records(load(spark, data_dir, "landing_lines")).where("good").checkpoint(eager=True)
     table.merge(landed.withColumn("_arrival", F.struct("path", "line_no")), "_arrival")
     return table.daily_fact()
 

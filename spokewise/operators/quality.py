@@ -3,9 +3,11 @@ merges that keep the latest arrival."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.functions.joins import few_rows_side
+
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: its null count and the table's row count (one scan)."""
@@ -33,6 +35,33 @@ def with_arrival(df: DataFrame, name: str = "_arrival") -> DataFrame:
         F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r")))
 
 
+def with_table_position(df: DataFrame, name: str = "_arrival") -> DataFrame:
+    """Add the row's position in table order as a number, counted from 0.
+
+    It is the row's index in its file plus the rows of the files before, so
+    no row is moved or sorted.  Must be applied directly to a file scan.
+    """
+    placed = with_arrival(df, "__place")
+    sizes = placed.groupBy(F.col("__place.f").alias("__file")).agg((F.max("__place.r") + 1).alias("__n"))
+    before = F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("__file", F.coalesce(before, F.lit(0)).alias("__before"))
+    return (placed.join(F.broadcast(offsets), F.col("__place.f") == F.col("__file"))  # one row per file
+            .withColumn(name, F.col("__before") + F.col("__place.r")).drop("__place", "__file", "__before"))
+
+
+def one_per_key(df: DataFrame, key: str, order: str, last: bool = True) -> DataFrame:
+    """The last (or first) row of each ``key`` in ``order``, which no two rows
+    share.  Null is a key too.
+
+    Only keys and orders are shuffled, combined inside each task first.  Whole
+    rows are moved only if very many keys come more than once.
+    """
+    kept = F.max(order) if last else F.min(order)
+    repeated = few_rows_side(df.groupBy(F.col(key).alias("__key")).agg(kept.alias("__kept"), F.count(F.lit(1)).alias("__n"))
+                             .where("__n > 1").drop("__n"))
+    return df.join(repeated, df[key].eqNullSafe(repeated["__key"]) & (df[order] != repeated["__kept"]), "left_anti")
+
+
 def merge_latest(target: DataFrame, arrivals: DataFrame, key: str, order: str = "_arrival") -> DataFrame:
     """Merge ``arrivals`` into ``target`` keyed by ``key``; the later row wins.
 

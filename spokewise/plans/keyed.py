@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.functions.dates import utc_day
+from spokewise.functions.joins import few_rows_side
+from spokewise.operators.quality import one_per_key
 from spokewise.schemas import FACT_SCHEMA, with_field
-from spokewise.session import shared_dir
+from spokewise.session import run_root, shared_dir
 from spokewise.sinks.tables import Warehouse
 
 CHANGES_SCHEMA = T.StructType([
@@ -27,13 +29,6 @@ CHANGES_SCHEMA = T.StructType([
 ])
 
 
-def latest_per_key(arrivals: DataFrame, key: str, order: str) -> DataFrame:
-    """The last row of each ``key`` in ``order``, which no two rows share.
-    A key with very many rows costs one row per task before the shuffle."""
-    last = arrivals.groupBy(F.col(key).alias("__key")).agg(F.max(order).alias("__last"))
-    return arrivals.join(last, arrivals[key].eqNullSafe(last["__key"]) & (arrivals[order] == last["__last"]), "left_semi").drop(order)
-
-
 class KeyedTrips:
     """``layer.table`` with one row per ``key``, and its daily fact.
 
@@ -65,24 +60,32 @@ class KeyedTrips:
         """
         batch = batch or uuid.uuid4().hex
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        new = latest_per_key(arrivals.select(*self.columns, order), self.key, order).withColumn("bucket", bucket).checkpoint(eager=True)
+        new = self._by_bucket(one_per_key(arrivals.select(*self.columns, order), self.key, order).drop(order).withColumn("bucket", bucket))
         touched = [r[0] for r in new.select("bucket").distinct().collect()]  # at most one row per bucket
         if not touched:
             return
         old = self.wh.read(self.layer, self.table).where(F.col("bucket").isin(touched))
-        keys = new.select(F.col(self.key).alias("__key"))
         known = F.col(self.key).eqNullSafe(F.col("__key"))
+        replaced = few_rows_side(old.select(self.key, "start_date", "start_station_id", "duration_sec")
+                                 .join(new.select(F.col(self.key).alias("__key")), known, "left_semi"))
         recorded = self.wh.read(self.layer, self.changes).where(F.col("batch") == batch)
         if not recorded.limit(1).count():
-            changes = signed_trips(new, 1).unionByName(signed_trips(old.join(keys, known, "left_semi"), -1))
+            changes = signed_trips(new, 1).unionByName(signed_trips(replaced, -1))
             changes = (changes.groupBy("trip_date", "start_station_id")
                        .agg(*(F.sum(c).cast("bigint").alias(c) for c in ("trips", "duration_sec", "timed_trips")))
                        .withColumn("batch", F.lit(batch)))
             self.wh.write_days(changes, self.layer, self.changes, "batch")
-        kept = old.join(keys, known, "left_anti").select(*new.columns)
-        self.wh.replace_partitions(kept.unionByName(new), self.layer, self.table, "bucket", touched, touched)
+        kept = old.join(replaced.select(F.col(self.key).alias("__key")), known, "left_anti").select(*new.columns)
+        self.wh.replace_partitions(kept.unionByName(new), self.layer, self.table, "bucket", touched, touched, together=True)
         self._refresh(batch)
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the table is stored, so that they fit it without
+        being moved again."""
+        path = run_root(self.wh.spark, "merge")
+        self.wh.clustered(rows, "bucket").write.partitionBy("bucket").parquet(path)
+        return self.wh.spark.read.schema(rows.schema).parquet(path)
+
     def _refresh(self, batch: str) -> None:
         """Store the fact of the days that ``batch`` changed."""
         changes = self.wh.read(self.layer, self.changes)
