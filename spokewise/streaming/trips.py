@@ -8,7 +8,9 @@
   State holds one small row per (day, station), not per trip.
 * :func:`dedup_first_arrival` keeps the first row of each ``trip_id`` in
   arrival order.  Each batch keeps its earliest row per id and appends only
-  ids not yet in the target, so a re-run batch appends nothing twice.
+  ids not yet in the target, so a re-run batch appends nothing twice.  To
+  find the repeats only ids are compared; whole rows stay where they are
+  unless very many are repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.functions.dates import utc_day
+from spokewise.functions.joins import few_rows_side
+from spokewise.operators.quality import one_per_key
 from spokewise.sinks.tables import Warehouse
 from spokewise.streaming.common import run_available
 
@@ -60,9 +64,10 @@ def dedup_first_arrival(wh: Warehouse, trips_stream: DataFrame, checkpoint: str,
     cols = schemas.TRIPS_COLUMNS
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("trip_id").agg(F.min_by(F.struct(*cols), F.col(order)).alias("r")).select("r.*")
+        first = one_per_key(batch, "trip_id", order, last=False)
         if wh.exists(layer, table):
-            first = first.join(wh.read(layer, table).select("trip_id"), "trip_id", "left_anti")
+            known = batch.select("trip_id").join(wh.read(layer, table).select("trip_id"), "trip_id", "left_semi")
+            first = first.join(few_rows_side(known.distinct()), "trip_id", "left_anti")
         wh.append(first.select(*cols), layer, table)
 
     run_available(trips_stream, checkpoint, append_new, "append")
