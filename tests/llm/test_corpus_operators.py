@@ -9,6 +9,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spokewise.llm import (benchmark_leaks, fingerprints, languages, licenses, mixing, near_copies, private_data, queries,
                            recurring_lines, token_counts, url_filter)
+from spokewise.llm.words import split_words
 
 SCHEMA = "doc_id bigint, text string, key string, n int, path string, kind int"
 ODD = [(None, "no id here at all"), (901, None), (902, ""), (903, "?! ..."), (904, "one"), (905, "twice said twice said"), (905, "twice said twice said")]
@@ -156,6 +158,16 @@ def test_long_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 2) for i in range(10)}
 
 
+def test_every_passage_shapes_the_latent_space(spark):
+    rng = random.Random(16)
+    texts = [" ".join(words(rng, benchmark_leaks.SEGMENT)) for _ in range(3000)]
+    terms = benchmark_leaks.fit_latent_space(docs_of(spark, list(enumerate(texts)))).terms
+    hashes = split_words(pa.array(texts)).hash.reshape(len(texts), -1)
+    vectors = terms[benchmark_leaks._term(hashes)].sum(axis=1, dtype=np.float64)
+    assert np.abs(vectors.mean(axis=0)).max() < 1e-3
+    assert np.allclose(np.cov(vectors.T), np.eye(vectors.shape[1]), atol=2e-3)
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = np.random.default_rng(6)
     for _ in range(50):
