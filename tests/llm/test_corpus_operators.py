@@ -18,6 +18,7 @@ import corpus_pipeline
 from spokewise.llm import (benchmark_leaks, fingerprints, languages, licenses, mixing, near_copies, private_data, queries,
                            recurring_lines, token_counts, url_filter)
 from spokewise.llm.words import split_words
+from spokewise.operators.components import component_labels
 
 SCHEMA = "doc_id bigint, text string, key string, n int, path string, kind int"
 ODD = [(None, "no id here at all"), (901, None), (902, ""), (903, "?! ..."), (904, "one"), (905, "twice said twice said"), (905, "twice said twice said")]
@@ -68,6 +69,22 @@ def test_large_groups_with_equal_sketches_stay_together(spark):
     assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, i - i % 100, 19) for i, _ in rows}
 
 
+def test_comparing_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    rng = random.Random(2)
+    base, compared = words(rng, 150), []
+    grouped = near_copies.grouped
+    monkeypatch.setattr(near_copies, "grouped", lambda rows, key: compared.append(rows.count()) or grouped(rows, key))
+    totals = []
+    for size in (60, 240):
+        compared.clear()
+        docs = docs_of(spark, [(i, " ".join(varied(rng, base, 3))) for i in range(size)])
+        texts = near_copies.sketched(docs).select("key", "sketch").distinct().localCheckpoint()
+        links = near_copies.candidate_links(texts, node_texts=8)
+        assert component_labels(links).select("component").distinct().count() == 1
+        totals.append(sum(compared))
+    assert totals[1] < 8 * totals[0]
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = near_copies.near_copy_classes(docs_of(spark, ODD)).collect()
     assert len(rows) == len(ODD)
