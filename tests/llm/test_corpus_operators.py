@@ -128,6 +128,13 @@ def test_language_spans_and_odd_rows(spark):
     assert {r.lang_pred for r in languages.identify_languages(labelled, nothing).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    # Made-up texts; all languages but one have a single text.
+    labelled = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("a tree").alias("text"),
+                                          F.when(F.col("id") % 800 == 7, F.concat(F.lit("l"), "id")).otherwise("en").alias("lang"))
+    assert len(languages.learn_languages(labelled).languages) == 1 + labelled.where("lang <> 'en'").count()
+
+
 def test_documents_in_no_language_are_dropped(spark):
     # Made-up texts; the last but one is noise, as from a broken file.
     noise = "".join(random.Random(16).choices("bcdfghjkqvwxzBCDFGHJKQVWXZ0123456789", k=400))
@@ -208,6 +215,17 @@ def test_mixing_meets_the_targets(spark):
     assert sum(r.rate * r.n_tokens for r in got) == pytest.approx(sum(r.n_tokens for r in got), rel=0.05)
 
 
+def test_domains_are_learned_from_every_labelled_text(spark):
+    # Made-up texts; ten domains have one text each.
+    docs = spark.range(15_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("a tree "), F.col("id") % 2).alias("text"))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 1_500 == 7, F.concat(F.lit("d"), "doc_id"))
+                         .otherwise(F.when(F.col("doc_id") % 2 == 0, "even").otherwise("odd")).alias("domain"))
+    model = mixing.learn_domains(docs, labels)
+    assert len(model.domains) == 12
+    likeliest = mixing.with_domains(docs.where("doc_id < 2"), model, ["doc_id"]).collect()
+    assert {(r.doc_id, model.domains[int(np.argmax(r.belief))]) for r in likeliest} == {(0, "even"), (1, "odd")}
+
+
 def test_mixing_never_draws_a_rare_unwanted_domain(spark):
     rng = random.Random(15)
     kinds = ["bad" if i % 250 == 0 else "rare" if i % 50 == 1 else "good" for i in range(2000)]
